@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapwire.operators import flowlets as FL
+from tapwire.operators import parsing as PA
 from tapwire.operators import topology as TP
 from tapwire.operators import traffic as TR
 from tapwire.sources import topology as TS
@@ -135,3 +136,50 @@ def flowlet_count_per_port_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def flowlet_table_job(spark: SparkSession, folder: str) -> DataFrame:
     return FL.flowlet_table(Store(spark, folder).packets)
+
+
+# ---------------------------------------------------------------- text dumps
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "summary_lines")
+
+
+def summary_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PA.summary_scan(_lines(spark, folder))
+
+
+def capture_attribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PA.capture_attribution(_lines(spark, folder), _docs(spark, folder))
+
+
+def packet_headers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PA.packet_headers(_lines(spark, folder))
+
+
+def tcp_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PA.tcp_fields(_lines(spark, folder))
+
+
+def tcp_flags_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PA.tcp_flags(_lines(spark, folder))
+
+
+def l4_ports_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PA.l4_ports(_lines(spark, folder))
+
+
+def text_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PA.text_ingest(_lines(spark, folder), _docs(spark, folder))
+
+
+def ingest_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PA.ingest_rejects(PA.parse_lines(_lines(spark, folder), _docs(spark, folder)))
+
+
+def ingest_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _lines(spark, folder)
+    return PA.ingest_report(lines, PA.parse_lines(lines, _docs(spark, folder)))
+
+
+def duplicate_dumps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PA.duplicate_dumps(_lines(spark, folder))
