@@ -6,12 +6,20 @@ Parquet table per name, and runs one operator over the whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapwire.operators import flowlets as FL
+from tapwire.operators import flows as FW
+from tapwire.operators import load as LD
 from tapwire.operators import parsing as PA
+from tapwire.operators import quality as QU
+from tapwire.operators import sketches as SK
 from tapwire.operators import topology as TP
 from tapwire.operators import traffic as TR
+from tapwire.schemas import PACKET_COLUMNS
+from tapwire.session import job_dir
 from tapwire.sources import topology as TS
 from tapwire.sources.tables import Store, read_table
 
@@ -183,3 +191,61 @@ def ingest_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_dumps_job(spark: SparkSession, folder: str) -> DataFrame:
     return PA.duplicate_dumps(_lines(spark, folder))
+
+
+# ---------------------------------------------------------------- quality, flows, load
+
+def packet_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the packets with duplicate loads removed to a new table and return it as read back."""
+    out = os.path.join(job_dir(spark, "packet_dedup"), "packets")
+    QU.dedup_packets(Store(spark, folder).packets).write.mode("overwrite") \
+        .partitionBy("capture_direction").parquet(out)
+    return spark.read.parquet(out).select(*PACKET_COLUMNS)
+
+
+def integrity_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return QU.integrity_check(s.switches, s.ports, s.links, s.hosts, s.packets)
+
+
+def flow_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return FW.flow_summary(Store(spark, folder).packets)
+
+
+def conversations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return FW.conversations(Store(spark, folder).packets)
+
+
+def tcp_handshakes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return FW.tcp_handshakes(Store(spark, folder).packets)
+
+
+def tcp_retransmissions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return FW.tcp_retransmissions(Store(spark, folder).packets)
+
+
+def flow_anomaly_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    return FW.flow_anomaly_score(Store(spark, folder).packets)
+
+
+def bottlenecks_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return LD.bottlenecks(s.packets, s.links)
+
+
+def switch_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return LD.switch_load(s.packets, s.ports, s.switches)
+
+
+def link_loss_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return LD.link_loss(s.packets, s.links)
+
+
+def distinct_flow_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
+    return SK.distinct_flow_estimate(Store(spark, folder).packets)
+
+
+def payload_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return SK.payload_quantiles(Store(spark, folder).packets)
