@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapwire.operators import captures as CA
 from tapwire.operators import flowlets as FL
 from tapwire.operators import flows as FW
 from tapwire.operators import load as LD
@@ -20,6 +21,7 @@ from tapwire.operators import topology as TP
 from tapwire.operators import traffic as TR
 from tapwire.schemas import PACKET_COLUMNS
 from tapwire.session import job_dir
+from tapwire.sources import captures as CS
 from tapwire.sources import topology as TS
 from tapwire.sources.tables import Store, read_table
 
@@ -249,3 +251,45 @@ def distinct_flow_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return SK.payload_quantiles(Store(spark, folder).packets)
+
+
+# ---------------------------------------------------------------- captures
+
+def _blobs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "capture_blobs")
+
+
+def capture_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CS.capture_scan(_blobs(spark, folder))
+
+
+def pending_captures_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CS.pending_captures(_blobs(spark, folder), _lines(spark, folder))
+
+
+def capture_decode_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CA.capture_decode(_blobs(spark, folder))
+
+
+def capture_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CA.capture_inventory(_blobs(spark, folder), _lines(spark, folder))
+
+
+def capture_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CA.capture_ingest(_blobs(spark, folder), _lines(spark, folder), _docs(spark, folder))
+
+
+def traffic_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CA.traffic_trend(_blobs(spark, folder), _docs(spark, folder))
+
+
+def hop_latency_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CA.hop_latency(_blobs(spark, folder), _docs(spark, folder))
+
+
+def text_capture_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CA.text_capture_reconcile(_blobs(spark, folder), _lines(spark, folder), _docs(spark, folder))
+
+
+def capture_convert_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CA.capture_convert(_blobs(spark, folder), _lines(spark, folder))
