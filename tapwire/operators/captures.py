@@ -41,6 +41,12 @@ def _attributed_files(blobs: DataFrame, docs: DataFrame) -> DataFrame:
     return attribute(files, docs, name_col="path")
 
 
+def pending_attributed(blobs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Capture files without a text dump, with their attribution (``status``, ``port_id``, ...)."""
+    pending = pending_captures(blobs, lines).select("path")
+    return _attributed_files(blobs.join(pending, "path", "left_semi"), docs)
+
+
 def attributed_decode(blobs: DataFrame, docs: DataFrame) -> DataFrame:
     """Decoded rows of capture files attributed ``ok``, with switch, port id and direction."""
     ok = _attributed_files(blobs, docs).filter(F.col("status") == "ok")
@@ -83,8 +89,7 @@ def capture_rejects(blobs: DataFrame, lines: DataFrame, docs: DataFrame) -> Data
     Reasons: the file name's attribution status (``bad_name``,
     ``unknown_port``), or ``bad_magic`` for unreadable files on known ports.
     """
-    pending = pending_captures(blobs, lines).select("path")
-    files = _attributed_files(blobs.join(pending, "path", "left_semi"), docs)
+    files = pending_attributed(blobs, lines, docs)
     by_name = files.filter(F.col("status") != "ok").select(F.col("path").alias("source_file"),
                                                          F.col("status").alias("reason"))
     formats = file_formats(files.filter(F.col("status") == "ok").select("path", "content"))

@@ -19,6 +19,9 @@ from tapwire.operators import quality as QU
 from tapwire.operators import sketches as SK
 from tapwire.operators import topology as TP
 from tapwire.operators import traffic as TR
+from tapwire.plans import dashboard as DB
+from tapwire.plans import loads as LO
+from tapwire.plans import sql as SQ
 from tapwire.schemas import PACKET_COLUMNS
 from tapwire.session import job_dir
 from tapwire.sources import captures as CS
@@ -293,3 +296,72 @@ def text_capture_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def capture_convert_job(spark: SparkSession, folder: str) -> DataFrame:
     return CA.capture_convert(_blobs(spark, folder), _lines(spark, folder))
+
+
+# ---------------------------------------------------------------- loads, exports, SQL
+
+def topology_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    return LO.topology_load(spark, _docs(spark, folder), os.path.join(job_dir(spark, "topology_load"), "store"))
+
+
+def full_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    return LO.full_load(spark, _docs(spark, folder), _lines(spark, folder), _blobs(spark, folder),
+                        os.path.join(job_dir(spark, "full_load"), "store"))
+
+
+def packet_sink_job(spark: SparkSession, folder: str) -> DataFrame:
+    rows = PA.text_ingest(_lines(spark, folder), _docs(spark, folder))
+    return LO.packet_sink(spark, rows, os.path.join(job_dir(spark, "packet_sink"), "packets"))
+
+
+def dimension_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    out = job_dir(spark, "dimension_upsert")
+    upserted = LO.dimension_upsert(s.switches, s.ports, s.hosts, _docs(spark, folder))
+    upserted.write.mode("overwrite").parquet(os.path.join(out, "dimensions"))
+    written = spark.read.parquet(os.path.join(out, "dimensions"))
+    for name, df in LO.split_dimensions(written).items():
+        df.write.mode("overwrite").parquet(os.path.join(out, name))
+    return written
+
+
+def load_resume_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    out = os.path.join(job_dir(spark, "load_resume"), "packets")
+    merged = LO.load_resume(s.packets, _lines(spark, folder), _docs(spark, folder), s.ports, s.switches, s.hosts)
+    merged.write.mode("overwrite").partitionBy("capture_direction").parquet(out)
+    return spark.read.parquet(out).select(*PACKET_COLUMNS)
+
+
+def jdbc_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    tables = {"switches": s.switches, "ports": s.ports, "links": s.links, "hosts": s.hosts, "packets": s.packets}
+    url = "jdbc:derby:memory:tapwire_store;create=true"
+    return LO.jdbc_roundtrip(spark, tables, url, properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+def _dashboard_inputs(spark: SparkSession, folder: str):
+    s = Store(spark, folder)
+    return (TR.packets_per_port(s.packets, s.ports, s.switches),
+            TR.link_throughput(s.packets, s.links, s.ports, s.switches),
+            TR.average_payload(s.packets))
+
+
+def report_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    return DB.report_series(*_dashboard_inputs(spark, folder))
+
+
+def json_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    out = DB.json_export(TR.packets_per_port(s.packets, s.ports, s.switches))
+    DB.write_json_lines(out, os.path.join(job_dir(spark, "json_export"), "packets_per_port"))
+    return out
+
+
+def dashboard_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    return DB.dashboard_export(*_dashboard_inputs(spark, folder), out=job_dir(spark, "dashboard_export"))
+
+
+def sql_query_job(spark: SparkSession, folder: str) -> DataFrame:
+    SQ.register(spark, Store(spark, folder))
+    return SQ.run_sql(spark, SQ.PACKETS_PER_PORT_TEXT)
