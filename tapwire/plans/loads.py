@@ -238,11 +238,7 @@ def jdbc_roundtrip(spark: SparkSession, tables: dict[str, DataFrame], url: str,
     props = dict(properties or {})
     out = []
     for name, df in tables.items():
-        strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        writer = df.write.mode("overwrite").option("truncate", "false")
-        if strings:
-            writer = writer.option("createTableColumnTypes", ", ".join(f"{c} VARCHAR(32672)" for c in strings))
-        writer.jdbc(url, name, properties=props)
+        df.write.mode("overwrite").option("truncate", "false").jdbc(url, name, properties=props)
         bounds = df.agg(F.min("id"), F.max("id")).first()
         lo, hi = (bounds[0] or 0), (bounds[1] or 0)
         back = spark.read.jdbc(url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
