@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapwire.operators import captures as CA
 from tapwire.operators import flowlets as FL
 from tapwire.operators import flows as FW
+from tapwire.operators import forecast as FC
 from tapwire.operators import load as LD
 from tapwire.operators import parsing as PA
 from tapwire.operators import quality as QU
@@ -365,3 +366,7 @@ def dashboard_export_job(spark: SparkSession, folder: str) -> DataFrame:
 def sql_query_job(spark: SparkSession, folder: str) -> DataFrame:
     SQ.register(spark, Store(spark, folder))
     return SQ.run_sql(spark, SQ.PACKETS_PER_PORT_TEXT)
+
+
+def link_load_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return FC.link_load_forecast(_blobs(spark, folder), _docs(spark, folder))

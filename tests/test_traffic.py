@@ -60,3 +60,20 @@ def test_top_talkers_ties_by_address(spark):
                                  for a in ["b", "a", "c", "c"]])
     got = [(r.rank, r.address, r.packets) for r in TR.top_talkers(rows, k=2).filter("role = 'sent'").collect()]
     assert got == [(1, "c", 2), (2, "a", 1)]
+
+
+def test_forecast_fits_a_line(spark):
+    from tapwire.operators.forecast import forecast_load
+    # bits grow by 10 per second from 100 over seconds 0..9, with second 5 idle
+    rows = [(1, "forward", s, 100 + 10 * s) for s in range(10) if s != 5]
+    per_second = spark.createDataFrame(rows, "link_id int, direction string, second bigint, bits bigint")
+    out = {r.horizon_minute: r for r in forecast_load(per_second, minutes=2).collect()}
+    xs = list(range(10))
+    ys = [0 if s == 5 else 100 + 10 * s for s in xs]
+    n = len(xs)
+    mx, my = sum(xs) / n, sum(ys) / n
+    b = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
+    a = my - b * mx
+    assert abs(out[1].trend_bps_per_s - b) < 1e-9
+    assert abs(out[2].forecast_bps - (a + b * (9 + 60 + 30.5))) < 1e-6
+    assert out[1].history_seconds == 10
