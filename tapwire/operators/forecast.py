@@ -6,7 +6,8 @@ is fitted with a least-squares line. The fit needs only five sums per link direc
 (``n``, ``Σx``, ``Σx²``, ``Σy``, ``Σxy``; the first three follow from the
 time span in closed form), so it is a plain aggregate over per-second
 loads. The forecast for minute ``h`` after the last second is the line's
-mean over that minute, never below zero.
+mean over that minute, never below zero; a history shorter than a minute
+forecasts its mean load.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from tapwire.operators.captures import attributed_decode
 from tapwire.operators.load import switch_link_sides
 from tapwire.operators.topology import topology_links
 
+# Shorter histories forecast their mean load instead of extrapolating a trend.
+MIN_TREND_SECONDS = 60
+
 
 def per_second_link_load(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Bits per second of absolute capture time per switch link and direction (outbound captures)."""
@@ -56,7 +60,9 @@ def forecast_load(per_second: DataFrame, minutes: int = 5, history: int = 600) -
     return out.select(
         "link_id", "direction", F.col("horizon_minute").cast("int"),
         F.timestamp_seconds(F.col("t1") + 1 + (F.col("horizon_minute") - 1) * 60).alias("minute_start"),
-        F.greatest(F.col("intercept") + F.col("trend_bps_per_s") * center, F.lit(0.0)).alias("forecast_bps"),
+        F.when(F.col("n") >= MIN_TREND_SECONDS,
+               F.greatest(F.col("intercept") + F.col("trend_bps_per_s") * center, F.lit(0.0)))
+        .otherwise(F.col("mean_bps")).alias("forecast_bps"),
         F.col("n").cast("bigint").alias("history_seconds"), "mean_bps", "trend_bps_per_s")
 
 

@@ -64,16 +64,20 @@ def test_top_talkers_ties_by_address(spark):
 
 def test_forecast_fits_a_line(spark):
     from tapwire.operators.forecast import forecast_load
-    # bits grow by 10 per second from 100 over seconds 0..9, with second 5 idle
-    rows = [(1, "forward", s, 100 + 10 * s) for s in range(10) if s != 5]
+    # bits grow by 10 per second from 100 over seconds 0..99, with second 5 idle
+    span = 100
+    rows = [(1, "forward", s, 100 + 10 * s) for s in range(span) if s != 5]
+    rows += [(2, "forward", s, 50) for s in range(10)]
     per_second = spark.createDataFrame(rows, "link_id int, direction string, second bigint, bits bigint")
-    out = {r.horizon_minute: r for r in forecast_load(per_second, minutes=2).collect()}
-    xs = list(range(10))
+    got = {(r.link_id, r.horizon_minute): r for r in forecast_load(per_second, minutes=2).collect()}
+    xs = list(range(span))
     ys = [0 if s == 5 else 100 + 10 * s for s in xs]
     n = len(xs)
     mx, my = sum(xs) / n, sum(ys) / n
     b = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
     a = my - b * mx
-    assert abs(out[1].trend_bps_per_s - b) < 1e-9
-    assert abs(out[2].forecast_bps - (a + b * (9 + 60 + 30.5))) < 1e-6
-    assert out[1].history_seconds == 10
+    assert abs(got[(1, 1)].trend_bps_per_s - b) < 1e-9
+    assert abs(got[(1, 2)].forecast_bps - (a + b * (span - 1 + 60 + 30.5))) < 1e-6
+    assert got[(1, 1)].history_seconds == span
+    # ten seconds of history forecast their mean
+    assert got[(2, 1)].forecast_bps == got[(2, 2)].forecast_bps == 50.0
