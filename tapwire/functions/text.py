@@ -6,6 +6,8 @@ A summary line looks like::
 
 Tokens are maximal runs of non-white-space characters (white space as
 Python's ``str.split`` defines it), so padding and leading tabs vanish.
+Lines are first normalised (every white-space character becomes a space,
+ends trimmed), so later patterns only need to split on spaces.
 Everything here is a native Spark expression over one row.
 """
 
@@ -14,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White-space characters of Python's str.split(), as a regex character class body.
-WHITESPACE = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-TOKEN = f"[^{WHITESPACE}]+"
+# White space as Python's str.split() defines it: every character c with chr(c).isspace().
+WHITESPACE_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 ARROW = "→"
 
 INTEGER = r"^[+-]?[0-9]+$"
@@ -39,9 +40,14 @@ TCP_FIELDS = [
 FLAG_NAMES = ["FIN", "SYN", "RST", "PSH", "ACK", "URG", "ECE", "CWR", "NS"]
 
 
-def tokens(line: Column) -> Column:
-    """The line's tokens as ``array<string>``."""
-    return F.regexp_extract_all(line, F.lit(TOKEN), 0)
+def normalised(line: Column) -> Column:
+    """The line with every white-space character turned into a space and the ends trimmed."""
+    return F.trim(F.translate(line, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS)))
+
+
+def tokens(norm: Column) -> Column:
+    """Tokens of a normalised line (see ``normalised``) as ``array<string>``."""
+    return F.split(norm, " +")
 
 
 def header_ok(toks: Column) -> Column:
@@ -60,13 +66,13 @@ def _field_keys() -> str:
 
 
 def field_arrays(line: Column) -> tuple[Column, Column, Column]:
-    """All ``Key=value`` tokens of the known keys, in line order.
+    """All ``Key=value`` tokens of the known keys of a normalised line, in line order.
 
     Returns ``(keys, values, integer_count)``: the key and value texts of
     every such token, and how many of them hold an integer value.
     """
-    pattern = f"(?:^|[{WHITESPACE}])({_field_keys()})=([^{WHITESPACE}]*)"
-    integer = f"(?:^|[{WHITESPACE}])(?:{_field_keys()})=[+-]?[0-9]+(?=[{WHITESPACE}]|$)"
+    pattern = f"(?:^| )({_field_keys()})=([^ ]*)"
+    integer = f"(?:^| )(?:{_field_keys()})=[+-]?[0-9]+(?= |$)"
     keys = F.regexp_extract_all(line, F.lit(pattern), 1)
     values = F.regexp_extract_all(line, F.lit(pattern), 2)
     return keys, values, F.size(F.regexp_extract_all(line, F.lit(integer), 0))
@@ -106,11 +112,11 @@ def tcp_flag_set(line: Column) -> Column:
     return F.when(last.isNull(), F.array().cast("array<string>")).otherwise(F.split(last, ", "))
 
 
-_PORT_PAIR = f"(?:^|[{WHITESPACE}])([0-9]+)[{WHITESPACE}]+{ARROW}[{WHITESPACE}]+([0-9]+)(?=[{WHITESPACE}]|$)"
+_PORT_PAIR = f"(?:^| )([0-9]+) +{ARROW} +([0-9]+)(?= |$)"
 
 
 def l4_ports(line: Column) -> tuple[Column, Column]:
-    """Ports of the first ``digits → digits`` token triple, as ``(src, dst)``; both NULL if none."""
+    """Ports of a normalised line's first ``digits → digits`` token triple, as ``(src, dst)``; both NULL if none."""
     src = F.regexp_extract(line, _PORT_PAIR, 1).try_cast("int")
     dst = F.regexp_extract(line, _PORT_PAIR, 2).try_cast("int")
     both = src.isNotNull() & dst.isNotNull()

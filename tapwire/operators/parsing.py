@@ -68,16 +68,17 @@ def capture_attribution(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
-    """Add the line's tokens and field arrays, computed once per line.
+    """Add the normalised line, its tokens and field arrays, each computed once per line.
 
-    The arrays come out of a one-row generator (``inline``) so that the
-    optimizer keeps the later filters on them above this step rather than
-    re-evaluating the regular expressions inside each condition.
+    The helper columns come out of one-row generators (``inline``) so that
+    the optimizer keeps the later filters on them above these steps rather
+    than re-evaluating the string functions inside each condition.
     """
-    keys, values, ints = X.field_arrays(F.col("value"))
-    parsed = F.struct(X.tokens(F.col("value")).alias("_tok"), keys.alias("_fk"), values.alias("_fv"),
+    norm = lines.select("*", F.inline(F.array(F.struct(X.normalised(F.col("value")).alias("_norm")))))
+    keys, values, ints = X.field_arrays(F.col("_norm"))
+    parsed = F.struct(X.tokens(F.col("_norm")).alias("_tok"), keys.alias("_fk"), values.alias("_fv"),
                       ints.alias("_fi"))
-    return lines.select("*", F.inline(F.array(parsed)))
+    return norm.select("*", F.inline(F.array(parsed)))
 
 
 def _fields_ok() -> F.Column:
@@ -132,7 +133,7 @@ def tcp_flags(lines: DataFrame) -> DataFrame:
 def l4_ports(lines: DataFrame) -> DataFrame:
     """Transport ports of kept lines from their first ``digits → digits`` triple."""
     t = _with_tokens(summary_scan(lines))
-    src, dst = X.l4_ports(F.col("value"))
+    src, dst = X.l4_ports(F.col("_norm"))
     return t.filter(_kept(F.col("_tok"))).select("source_file", "line_no", src.alias("src_l4_port"),
                                                 dst.alias("dst_l4_port"))
 
@@ -152,7 +153,7 @@ def parse_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     reason = (F.when(~X.header_ok(tok), "short_line")
               .when(~X.numbers_ok(tok), "bad_header")
               .when(~_fields_ok(), "bad_field"))
-    src_l4, dst_l4 = X.l4_ports(F.col("value"))
+    src_l4, dst_l4 = X.l4_ports(F.col("_norm"))
     out = F.col("capture_direction")
     return t.select(
         F.col("_row").alias("row_id"),
