@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from tapwire.schemas import PACKETS
 
 # The two-path lab topology: h1 to h2 over s1-s2-s4 or the slower s1-s3-s4.
-REFERENCE_TOPOLOGY = {
+LAB_TOPOLOGY = {
     "topology": {
         "hosts": {"h1": {}, "h2": {}},
         "switches": {"s1": {}, "s2": {}, "s3": {}, "s4": {}},
@@ -37,7 +37,7 @@ def packets_frame(spark, rows: list[dict]):
 
 
 def store_dims(spark):
-    """Store tables of the reference topology on an empty store."""
+    """Store tables of the lab topology on an empty store."""
     switches = spark.createDataFrame([(i, f"s{i}", None) for i in range(1, 5)], "id int, name string, location string")
     ports = spark.createDataFrame(
         [(1, 1, 1), (2, 1, 2), (3, 2, 1), (4, 2, 2), (5, 4, 1), (6, 1, 3), (7, 3, 1), (8, 3, 2), (9, 4, 2), (10, 4, 3)],

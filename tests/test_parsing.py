@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from helpers import REFERENCE_TOPOLOGY, docs_frame
+from helpers import LAB_TOPOLOGY, docs_frame
 from tapwire.operators import parsing as PA
 
 ARROW = "→"
@@ -26,7 +26,7 @@ def lines_frame(spark, name="r1/s1-eth2_out.pcap.txt", lines=LINES):
 
 
 def test_line_fields(spark):
-    docs = docs_frame(spark, REFERENCE_TOPOLOGY)
+    docs = docs_frame(spark, LAB_TOPOLOGY)
     parsed = {r.line_no: r for r in PA.parse_lines(lines_frame(spark), docs).collect()}
     r1 = parsed[1]
     assert (r1.total_length, r1.tcp_flags, r1.payload_length, r1.src_l4_port, r1.dst_l4_port) == (74, "[SYN]", 0, 42000, 5001)
@@ -52,7 +52,7 @@ def test_flag_sets(spark):
 
 
 def test_file_attribution(spark):
-    docs = docs_frame(spark, REFERENCE_TOPOLOGY)
+    docs = docs_frame(spark, LAB_TOPOLOGY)
     names = ["r/s1-eth2_out.pcap.txt", "r/s2-eth1_in.pcapng.txt", "r/s1-eth3_x.pcap.txt",
              "r/s1-eth2_out_initial.pcap.txt", "r/s1-eth9_in.pcap.txt", "r/s1-eth1.pcap.txt", "r/notes.txt",
              "r/s1-eth1_in.log"]
@@ -72,7 +72,7 @@ def test_file_attribution(spark):
 
 
 def test_kept_plus_rejected_equals_lines_read(spark):
-    docs = docs_frame(spark, REFERENCE_TOPOLOGY)
+    docs = docs_frame(spark, LAB_TOPOLOGY)
     lines = lines_frame(spark).unionByName(lines_frame(spark))  # exact repeats count once
     parsed = PA.parse_lines(lines, docs)
     report = PA.ingest_report(lines, parsed).collect()[0]

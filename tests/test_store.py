@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from helpers import REFERENCE_TOPOLOGY, docs_frame
+from helpers import LAB_TOPOLOGY, docs_frame
 from tapwire.plans import loads as LO
 from tapwire.sources import store as ST
 from test_parsing import lines_frame
@@ -10,7 +10,7 @@ from tapwire.operators import parsing as PA
 
 
 def test_sink_replaces_files(spark, tmp_path):
-    docs = docs_frame(spark, REFERENCE_TOPOLOGY)
+    docs = docs_frame(spark, LAB_TOPOLOGY)
     lines = lines_frame(spark).unionByName(lines_frame(spark, "r1/s2-eth1_in.pcap.txt"))
     rows = PA.text_ingest(lines, docs)
     table = str(tmp_path / "packets")
@@ -22,7 +22,7 @@ def test_sink_replaces_files(spark, tmp_path):
 
 
 def test_topology_load_is_repeatable(spark, tmp_path):
-    docs = docs_frame(spark, REFERENCE_TOPOLOGY)
+    docs = docs_frame(spark, LAB_TOPOLOGY)
     a = {r.table_name: r.row_count for r in LO.topology_load(spark, docs, str(tmp_path)).collect()}
     b = {r.table_name: r.row_count for r in LO.topology_load(spark, docs, str(tmp_path)).collect()}
     assert a == b == {"switches": 4, "ports": 10, "links": 6, "hosts": 2}

@@ -1,14 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import REFERENCE_TOPOLOGY, docs_frame
+from helpers import LAB_TOPOLOGY, docs_frame
 from tapwire.operators import topology as TP
 from tapwire.plans.loads import TopologyError, validate_topology
 from tapwire.sources.topology import topology_scan
 
 
-def test_reference_topology_tables(spark):
-    docs = docs_frame(spark, REFERENCE_TOPOLOGY)
+def test_lab_topology_tables(spark):
+    docs = docs_frame(spark, LAB_TOPOLOGY)
     assert [tuple(r) for r in TP.topology_switches(docs).orderBy("id").collect()] == [
         (1, "s1", None), (2, "s2", None), (3, "s3", None), (4, "s4", None)]
     ports = [(r.id, r.switch_name, r.port_number) for r in TP.topology_ports(docs).orderBy("id").collect()]
@@ -51,7 +51,7 @@ def test_scan_keeps_file_order_and_missing_keys(spark):
 
 
 def test_switch_paths_counts_parallel_links(spark):
-    docs = docs_frame(spark, REFERENCE_TOPOLOGY)
+    docs = docs_frame(spark, LAB_TOPOLOGY)
     paths = {(r.src_switch, r.dst_switch): (r.hops, r.paths) for r in TP.switch_paths(docs).collect()}
     assert paths[("s1", "s4")] == (2, 2)
     assert paths[("s1", "s1")] == (0, 1)
