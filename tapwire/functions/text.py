@@ -98,9 +98,9 @@ def fields_ok(keys: Column, values: Column, integer_count: Column) -> Column:
     return ok
 
 
-def tcp_flags_text(toks: Column) -> Column:
-    """The last token starting with ``[`` (cut at white space), or ``''``."""
-    return F.coalesce(F.try_element_at(F.filter(toks, lambda t: t.startswith("[")), F.lit(-1)), F.lit(""))
+def tcp_flags_text(norm: Column) -> Column:
+    """The last token of a normalised line starting with ``[`` (so cut at white space), or ``''``."""
+    return F.regexp_extract(norm, r"^(?:.* )?(\[[^ ]*)", 1)
 
 
 def tcp_flag_set(line: Column) -> Column:

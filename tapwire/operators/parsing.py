@@ -126,7 +126,7 @@ def tcp_flags(lines: DataFrame) -> DataFrame:
     """Stored flag text (last ``[`` token) and the full flag set of kept lines."""
     t = _with_tokens(summary_scan(lines))
     tok = F.col("_tok")
-    return t.filter(_kept(tok)).select("source_file", "line_no", X.tcp_flags_text(tok).alias("tcp_flags"),
+    return t.filter(_kept(tok)).select("source_file", "line_no", X.tcp_flags_text(F.col("_norm")).alias("tcp_flags"),
                                        X.tcp_flag_set(F.col("value")).alias("tcp_flag_set"))
 
 
@@ -160,7 +160,7 @@ def parse_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
         "source_file", "line_no", "value", "status", "capture_direction", "port_id",
         F.when(F.col("status") == "ok", reason).alias("reason"),
         *_header_columns(tok),
-        X.tcp_flags_text(tok).alias("tcp_flags"),
+        X.tcp_flags_text(F.col("_norm")).alias("tcp_flags"),
         *_field_columns(),
         F.when(out == "out", F.col("port_id")).alias("src_port_id"),
         F.when(out == "in", F.col("port_id")).alias("dst_port_id"),
