@@ -47,13 +47,14 @@ def packets_per_port(packets: DataFrame, ports: DataFrame, switches: DataFrame)
     """
     per_port = (packets.filter(F.col("capture_direction") == "out")
                 .groupBy("src_port_id").agg(F.count(F.lit(1)).alias("packet_count")))
-    total = per_port.agg(F.sum("packet_count").alias("total"))
-    named = per_port.join(
+    # One row per port (NULL port included): the total is a window over this small aggregate,
+    # so the packets are scanned once.
+    with_total = per_port.withColumn("total", F.sum("packet_count").over(Window.partitionBy()))
+    named = with_total.join(
         ports.select(F.col("id").alias("src_port_id"), "switch_id", "port_number"), "src_port_id"
     ).join(switches.select(F.col("id").alias("switch_id"), F.col("name").alias("switch_name")), "switch_id")
-    return (named.crossJoin(total)
-            .select("switch_name", "port_number", "packet_count",
-                    ratio_half_up(F.col("packet_count") * 100, F.col("total"), 2).alias("percent_of_total"))
+    return (named.select("switch_name", "port_number", "packet_count",
+                         ratio_half_up(F.col("packet_count") * 100, F.col("total"), 2).alias("percent_of_total"))
             .orderBy(F.desc("percent_of_total"), "switch_name", "port_number"))
 
 
@@ -157,15 +158,20 @@ def _port_pair_load(packets: DataFrame) -> DataFrame:
 def _match_or(load: DataFrame, links: DataFrame) -> DataFrame:
     """Rows of ``load`` matched to links by ``src_port_id = port1_id OR dst_port_id = port2_id``.
 
-    The OR condition is split into two equi-joins; the second excludes what
-    the first already matched, so a row meeting both conditions counts once.
+    Each port-pair row is expanded to its two candidate keys (``src`` port,
+    ``dst`` port) and equi-joined with the links' keys (``port1_id`` as
+    ``src``, ``port2_id`` as ``dst``); a pair meeting both conditions of one
+    link is then counted once. Both sides are small aggregates.
     """
-    by_src = links.join(load, links["port1_id"] == load["src_port_id"])
-    by_dst = links.join(load, (links["port2_id"] == load["dst_port_id"])
-                        & ~F.coalesce(load["src_port_id"] == links["port1_id"], F.lit(False)))
-    cols = ["link_id", "bytes", "t0", "t1"]
-    matched = by_src.select(*cols).unionByName(by_dst.select(*cols))
-    return matched.groupBy("link_id").agg(
+    keyed = load.select("*", F.explode(F.array(
+        F.struct(F.lit("src").alias("role"), F.col("src_port_id").alias("port")),
+        F.struct(F.lit("dst").alias("role"), F.col("dst_port_id").alias("port")))).alias("k"))
+    link_keys = (links.select("link_id", F.lit("src").alias("role"), F.col("port1_id").alias("port"))
+                 .unionByName(links.select("link_id", F.lit("dst").alias("role"), F.col("port2_id").alias("port"))))
+    matched = keyed.join(link_keys, (keyed["k.role"] == link_keys["role"]) & (keyed["k.port"] == link_keys["port"]))
+    per_pair = (matched.groupBy("link_id", "src_port_id", "dst_port_id")
+                .agg(F.first("bytes").alias("bytes"), F.first("t0").alias("t0"), F.first("t1").alias("t1")))
+    return per_pair.groupBy("link_id").agg(
         F.sum("bytes").cast("bigint").alias("total_bytes"),
         F.min("t0").alias("first_ts"), F.max("t1").alias("last_ts"))
 
@@ -404,20 +410,18 @@ def top_talkers(packets: DataFrame, k: int = 10, roles: tuple[str, ...] = ("sent
     """Top ``k`` addresses by packets sent (``src_ip``) and received (``dst_ip``).
 
     Ties are broken by address in plain string order. Each role is an
-    aggregate followed by a top-k (``orderBy().limit(k)``), which Spark runs
-    as a per-partition top-k and a merge of ``k`` rows per partition.
+    aggregate of two columns followed by a top-k (``orderBy().limit(k)``),
+    which Spark runs as a per-partition top-k and a merge of ``k`` rows per
+    partition.
     """
-    parts = []
+    out = None
     for role in roles:
         col = "src_ip" if role == "sent" else "dst_ip"
         agg = (packets.groupBy(F.col(col).alias("address"))
                .agg(F.count(F.lit(1)).alias("packets"),
                     F.sum("total_length").cast("bigint").alias("bytes")))
-        top = agg.orderBy(F.desc("packets"), "address").limit(k)
-        parts.append(top.select(F.lit(role).alias("role"), "address", "packets", "bytes"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        top = agg.orderBy(F.desc("packets"), "address").limit(k).select(F.lit(role).alias("role"), "*")
+        out = top if out is None else out.unionByName(top)
     rank = F.row_number().over(Window.partitionBy("role").orderBy(F.desc("packets"), "address"))
     return out.select("role", rank.cast("int").alias("rank"), "address", "packets", "bytes")
 
