@@ -183,3 +183,62 @@ def switch_paths(docs: DataFrame, max_hops: int | None = None) -> DataFrame:
         reached = reached.unionByName(step).checkpoint()
         frontier = step
     return reached.select("src_switch", "dst_switch", F.col("hops").cast("int").alias("hops"), "paths")
+
+
+# DuckDB statements of the same tables, read from the JSON text with DuckDB's own functions.
+_DOC_CTE = """doc AS (SELECT body FROM topology_docs ORDER BY modified_at DESC, path LIMIT 1),
+lk AS (SELECT CAST(json_extract(body, '$.topology.links') AS JSON[]) AS links FROM doc),
+scan AS (SELECT CAST(i - 1 AS INTEGER) AS link_pos, json_extract_string(links[i], '$[0]') AS node1,
+                json_extract_string(links[i], '$[1]') AS node2,
+                TRY_CAST(json_extract_string(links[i], '$[2].bw') AS INTEGER) AS bw
+         FROM lk, range(1, len(links) + 1) r(i)),
+sk AS (SELECT json_keys(json_extract(body, '$.topology.switches')) AS keys FROM doc),
+sw AS (SELECT CAST(i AS INTEGER) AS id, keys[i] AS name FROM sk, range(1, len(keys) + 1) r(i)),
+ends AS (SELECT link_pos, 0 AS side, node1 AS node FROM scan UNION ALL SELECT link_pos, 1, node2 FROM scan),
+pt AS (SELECT CAST(row_number() OVER (ORDER BY link_pos, side) AS INTEGER) AS id, node AS switch_name,
+              CAST(row_number() OVER (PARTITION BY node ORDER BY link_pos, side) AS INTEGER) AS port_number,
+              link_pos, side
+       FROM ends WHERE starts_with(node, 's'))"""
+
+TOPOLOGY_SCAN_SQL = "WITH " + _DOC_CTE + "\nSELECT link_pos, node1, node2, bw FROM scan"
+
+TOPOLOGY_SWITCHES_SQL = "WITH " + _DOC_CTE + "\nSELECT id, name, NULL::VARCHAR AS location FROM sw"
+
+TOPOLOGY_PORTS_SQL = ("WITH " + _DOC_CTE + "\nSELECT pt.id, sw.id AS switch_id, pt.switch_name, pt.port_number, "
+                      "'auto' AS description FROM pt LEFT JOIN sw ON sw.name = pt.switch_name")
+
+TOPOLOGY_LINKS_SQL = "WITH " + _DOC_CTE + """,
+typed AS (SELECT *, CASE WHEN starts_with(node1, 's') AND starts_with(node2, 's') THEN 'switch-switch'
+                         WHEN starts_with(node1, 'h') AND starts_with(node2, 's') THEN 'host-switch'
+                         WHEN starts_with(node1, 's') AND starts_with(node2, 'h') THEN 'switch-host' END AS link_type
+          FROM scan)
+SELECT CAST(row_number() OVER (ORDER BY t.link_pos) AS INTEGER) AS id,
+       CASE WHEN link_type = 'host-switch' THEN p2.id ELSE p1.id END AS port1_id,
+       CASE WHEN link_type = 'switch-host' THEN p1.id ELSE p2.id END AS port2_id,
+       link_type, bw AS bandwidth, node1, node2
+FROM typed t LEFT JOIN pt p1 ON p1.link_pos = t.link_pos AND p1.side = 0
+             LEFT JOIN pt p2 ON p2.link_pos = t.link_pos AND p2.side = 1
+WHERE link_type IS NOT NULL
+"""
+
+TOPOLOGY_HOSTS_SQL = "WITH " + _DOC_CTE + """,
+h AS (SELECT DISTINCT node AS name FROM ends WHERE starts_with(node, 'h'))
+SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS id, name, NULL::VARCHAR AS ip_address,
+       '00:00:00:00:00:' || printf('%02x', TRY_CAST(substr(name, 2) AS BIGINT)) AS mac_address,
+       NULL::VARCHAR AS location
+FROM h
+"""
+
+TOPOLOGY_VALIDATION_SQL = "WITH " + _DOC_CTE + """
+SELECT DISTINCT * FROM (
+  SELECT CASE WHEN starts_with(node, 's') AND node NOT IN (SELECT name FROM sw) THEN 'undeclared_switch'
+              WHEN starts_with(node, 'h') AND NOT regexp_full_match(node, 'h[0-9]+') THEN 'bad_host_name'
+              WHEN NOT starts_with(node, 's') AND NOT starts_with(node, 'h') THEN 'other_node' END AS problem,
+         node, link_pos
+  FROM ends
+  UNION ALL
+  SELECT 'host_host_link', node1, link_pos FROM scan WHERE starts_with(node1, 'h') AND starts_with(node2, 'h')
+  UNION ALL
+  SELECT 'unlinked_switch', name, NULL::INTEGER FROM sw WHERE name NOT IN (SELECT node FROM ends)
+) WHERE problem IS NOT NULL
+"""

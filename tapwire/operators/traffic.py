@@ -311,6 +311,27 @@ def link_throughput_named(packets: DataFrame, topo_links: DataFrame) -> DataFram
     return out.select(*THROUGHPUT_COLUMNS).orderBy(F.desc_nulls_last("kilobits_per_second"), "link_id")
 
 
+def _named_sql() -> str:
+    from tapwire.operators.topology import TOPOLOGY_LINKS_SQL
+    links = TOPOLOGY_LINKS_SQL.strip()
+    head, select = links.split("\nSELECT ", 1)
+    return (head + ",\ntl AS (SELECT " + select + """),
+m AS (
+  SELECT l.id AS link_id, l.node1, l.node2, l.link_type, CAST(sum(k.total_length) AS BIGINT) AS total_bytes,
+         min(k.timestamp_seconds) AS first_ts, max(k.timestamp_seconds) AS last_ts
+  FROM store_packets k JOIN tl l ON k.src_port_id = l.port1_id OR k.dst_port_id = l.port2_id
+  WHERE k.total_length IS NOT NULL GROUP BY ALL)
+SELECT link_id, node1 AS endpoint1, node2 AS endpoint2, link_type, total_bytes, first_ts, last_ts,
+       CASE WHEN last_ts - first_ts <> 0 THEN round_even(total_bytes / (last_ts - first_ts) * 100, 0) / 100 END
+         AS bytes_per_second,
+       CASE WHEN last_ts - first_ts <> 0 THEN round_even(total_bytes * 8 / (last_ts - first_ts) / 1000 * 100, 0) / 100 END
+         AS kilobits_per_second
+FROM m ORDER BY kilobits_per_second DESC NULLS LAST, link_id""")
+
+
+LINK_THROUGHPUT_NAMED_SQL = _named_sql()
+
+
 # ---------------------------------------------------------------- flows
 
 def _flow_rows(packets: DataFrame, src_ip: str | None) -> DataFrame:

@@ -10,7 +10,9 @@ from tapwire.operators import flows as FW
 from tapwire.operators import load as LD
 from tapwire.operators import parsing as PA
 from tapwire.operators import quality as QU
+from tapwire.operators import topology as TP
 from tapwire.operators import traffic as TR
+from tapwire.sources import captures as CS
 from tapwire.plans import jobs as J
 
 CASES = [
@@ -33,6 +35,11 @@ CASES = [
     (lambda s, f: J.text_ingest_job(s, f).drop("id"), PA.TEXT_INGEST_SQL),
     (J.ingest_rejects_job, PA.INGEST_REJECTS_SQL), (J.ingest_report_job, PA.INGEST_REPORT_SQL),
     (J.duplicate_dumps_job, PA.DUPLICATE_DUMPS_SQL),
+    (J.topology_scan_job, TP.TOPOLOGY_SCAN_SQL), (J.topology_switches_job, TP.TOPOLOGY_SWITCHES_SQL),
+    (J.topology_ports_job, TP.TOPOLOGY_PORTS_SQL), (J.topology_links_job, TP.TOPOLOGY_LINKS_SQL),
+    (J.topology_hosts_job, TP.TOPOLOGY_HOSTS_SQL), (J.topology_validation_job, TP.TOPOLOGY_VALIDATION_SQL),
+    (J.capture_scan_job, CS.CAPTURE_SCAN_SQL), (J.pending_captures_job, CS.PENDING_CAPTURES_SQL),
+    (J.link_throughput_named_job, TR.LINK_THROUGHPUT_NAMED_SQL),
 ]
 
 
