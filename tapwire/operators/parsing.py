@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapwire.functions import text as X
-from tapwire.operators.topology import topology_ports
+from tapwire.operators.topology import created_ports
 from tapwire.schemas import PACKET_COLUMNS
 
 ORIGIN_TEXT = 0
@@ -37,7 +37,7 @@ def summary_scan(lines: DataFrame) -> DataFrame:
 
 
 def _topology_port_keys(docs: DataFrame) -> DataFrame:
-    ports = topology_ports(docs).select(F.col("switch_name").alias("_sw"),
+    ports = created_ports(docs).select(F.col("switch_name").alias("_sw"),
                                         F.col("port_number").alias("_pn"), F.col("id").alias("port_id"))
     # Bounded by the single topology document, so always safe to broadcast.
     return F.broadcast(ports)

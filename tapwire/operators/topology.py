@@ -47,20 +47,24 @@ def topology_switches(docs: DataFrame) -> DataFrame:
     )
 
 
-def topology_ports(docs: DataFrame) -> DataFrame:
-    """Ports created by walking the links: ``id, switch_id, switch_name, port_number, description``."""
+def created_ports(docs: DataFrame) -> DataFrame:
+    """Ports created by the link walk: ``id, switch_name, port_number, link_pos, side``."""
     ends = _ends(topology_scan(docs)).filter(F.col("node").startswith("s"))
     walk = Window.orderBy("link_pos", "side")
     per_switch = Window.partitionBy("node").orderBy("link_pos", "side")
-    ports = ends.select(
+    return ends.select(
         F.row_number().over(walk).cast("int").alias("id"),
         F.col("node").alias("switch_name"),
         F.row_number().over(per_switch).cast("int").alias("port_number"),
         "link_pos", "side",
     )
+
+
+def topology_ports(docs: DataFrame) -> DataFrame:
+    """Ports created by walking the links: ``id, switch_id, switch_name, port_number, description``."""
     switches = topology_switches(docs).select(
         F.col("id").alias("switch_id"), F.col("name").alias("switch_name"))
-    return (ports.join(switches, "switch_name", "left")
+    return (created_ports(docs).join(switches, "switch_name", "left")
             .select("id", "switch_id", "switch_name", "port_number",
                     F.lit("auto").alias("description"), "link_pos", "side"))
 
@@ -76,10 +80,10 @@ def topology_links(docs: DataFrame) -> DataFrame:
         .when((kind1 == "h") & (kind2 == "s"), "host-switch")
         .when((kind1 == "s") & (kind2 == "h"), "switch-host"),
     ).filter(F.col("link_type").isNotNull())
-    ports = topology_ports(docs).select("link_pos", "side", F.col("id").alias("port_id"))
-    p1 = ports.filter("side = 0").select("link_pos", F.col("port_id").alias("p_node1"))
-    p2 = ports.filter("side = 1").select("link_pos", F.col("port_id").alias("p_node2"))
-    joined = typed.join(p1, "link_pos", "left").join(p2, "link_pos", "left")
+    ends = (created_ports(docs).groupBy("link_pos")
+            .agg(F.max(F.when(F.col("side") == 0, F.col("id"))).alias("p_node1"),
+                 F.max(F.when(F.col("side") == 1, F.col("id"))).alias("p_node2")))
+    joined = typed.join(ends, "link_pos", "left")
     port1 = F.when(F.col("link_type") == "host-switch", F.col("p_node2")).otherwise(F.col("p_node1"))
     port2 = F.when(F.col("link_type") == "switch-host", F.col("p_node1")).otherwise(F.col("p_node2"))
     return joined.select(
