@@ -91,9 +91,15 @@ def last_field(keys: Column, values: Column, prefix: str, spark_type: str) -> Co
 
 def fields_ok(keys: Column, values: Column, integer_count: Column) -> Column:
     """Every field token holds an integer, and each kept (last) value fits its column."""
+    texts = {name: field_text(keys, values, prefix) for prefix, name, _ in TCP_FIELDS}
+    return fields_ok_from(keys, integer_count, texts)
+
+
+def fields_ok_from(keys: Column, integer_count: Column, texts: dict[str, Column]) -> Column:
+    """``fields_ok`` given the last value text of each field (``texts`` by output column name)."""
     ok = F.size(keys) == integer_count
-    for prefix, _, typ in TCP_FIELDS:
-        text = field_text(keys, values, prefix)
+    for _, name, typ in TCP_FIELDS:
+        text = texts[name]
         ok = ok & (text.isNull() | text.try_cast(typ).isNotNull())
     return ok
 

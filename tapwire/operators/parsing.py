@@ -68,7 +68,7 @@ def capture_attribution(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
-    """Add the normalised line, its tokens and field arrays, each computed once per line.
+    """Add the normalised line, its tokens, field arrays and last field values, each computed once per line.
 
     The helper columns come out of one-row generators (``inline``) so that
     the optimizer keeps the later filters on them above these steps rather
@@ -78,11 +78,15 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
     keys, values, ints = X.field_arrays(F.col("_norm"))
     parsed = F.struct(X.tokens(F.col("_norm")).alias("_tok"), keys.alias("_fk"), values.alias("_fv"),
                       ints.alias("_fi"))
-    return norm.select("*", F.inline(F.array(parsed)))
+    arrays = norm.select("*", F.inline(F.array(parsed)))
+    texts = F.struct(*[X.field_text(F.col("_fk"), F.col("_fv"), prefix).alias(f"_x_{name}")
+                       for prefix, name, _ in X.TCP_FIELDS])
+    return arrays.select("*", F.inline(F.array(texts)))
 
 
 def _fields_ok() -> F.Column:
-    return X.fields_ok(F.col("_fk"), F.col("_fv"), F.col("_fi"))
+    texts = {name: F.col(f"_x_{name}") for _, name, _ in X.TCP_FIELDS}
+    return X.fields_ok_from(F.col("_fk"), F.col("_fi"), texts)
 
 
 def _header_columns(tok: F.Column) -> list[F.Column]:
@@ -108,8 +112,7 @@ def packet_headers(lines: DataFrame) -> DataFrame:
 
 
 def _field_columns() -> list[F.Column]:
-    keys, values = F.col("_fk"), F.col("_fv")
-    cols = [X.last_field(keys, values, prefix, typ).alias(name) for prefix, name, typ in X.TCP_FIELDS]
+    cols = [F.col(f"_x_{name}").try_cast(typ).alias(name) for _, name, typ in X.TCP_FIELDS]
     cols.insert(5, F.array_contains(F.col("_tok"), "SACK_PERM").alias("sack_perm"))
     return cols
 
