@@ -42,3 +42,13 @@ def test_full_load_twice_changes_nothing(spark, tmp_path, sf001):
     assert first["packets"] == text + capture_ingest(blobs, lines, docs).count()
     packets = ST.read_packets(spark, os.path.join(out, "packets"))
     assert packets.select("id").distinct().count() == first["packets"]
+
+
+def test_uncommitted_batch_is_invisible(spark, tmp_path):
+    docs = docs_frame(spark, LAB_TOPOLOGY)
+    rows = PA.text_ingest(lines_frame(spark), docs)
+    table = str(tmp_path / "packets")
+    n = LO.packet_sink(spark, rows, table).count()
+    # a load stopped after writing its rows but before its commit
+    rows.write.partitionBy("capture_direction").parquet(os.path.join(table, "batch=99999999999999999999-stopped"))
+    assert ST.read_packets(spark, table).count() == n
