@@ -25,7 +25,7 @@ def _manifest_path(table: str) -> str:
     return os.path.join(table, "_manifest")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -35,7 +35,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def manifest(spark: SparkSession, table: str) -> DataFrame:
     """Committed ``(batch, source_file)`` rows of the table (empty when the table is new)."""
     path = _manifest_path(table)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "batch string, source_file string")
     return spark.read.parquet(path).select("batch", "source_file")
 

@@ -89,3 +89,16 @@ def test_duplicate_dumps(spark):
     got = {r.source_file: (r.group_first, r.files_in_group) for r in PA.duplicate_dumps(a.union(b).union(c)).collect()}
     assert got == {"r/s1-eth2_out.pcap.txt": ("r/s1-eth2_out.pcap (1).txt", 2),
                    "r/s1-eth2_out.pcap (1).txt": ("r/s1-eth2_out.pcap (1).txt", 2)}
+
+
+def test_dump_folder_round_trip(spark, tmp_path):
+    from tapwire.sources.dumps import read_dump_folder
+    run = tmp_path / "r000001"
+    run.mkdir()
+    (run / "s1-eth2_out.pcap (1).txt").write_text("\n".join(LINES[:4]) + "\n", encoding="utf-8")
+    (run / "s2-eth1_in.pcap.txt").write_bytes("a\r\n\r\nb".encode())
+    (run / "s2-eth1_in.log").write_text("ignored\n")
+    got = sorted((r.source_file, r.line_no, r.value) for r in read_dump_folder(spark, str(tmp_path)).collect())
+    assert got == sorted([("r000001/s1-eth2_out.pcap (1).txt", i, v) for i, v in enumerate(LINES[:4], 1)]
+                         + [("r000001/s2-eth1_in.pcap.txt", 1, "a"), ("r000001/s2-eth1_in.pcap.txt", 2, ""),
+                            ("r000001/s2-eth1_in.pcap.txt", 3, "b")])
