@@ -191,7 +191,7 @@ def link_throughput(packets: DataFrame, links: DataFrame, ports: DataFrame,
     """
     ends = _link_endpoints(links, ports, switches)
     totals = _match_or(_port_pair_load(packets),
-                       ends.select("link_id", "port1_id", "port2_id"))
+                       links.select(F.col("id").alias("link_id"), "port1_id", "port2_id"))
     out = _rates(totals.join(ends.drop("port1_id", "port2_id"), "link_id"))
     return out.select(*THROUGHPUT_COLUMNS).orderBy(
         F.desc_nulls_last("kilobits_per_second"), "link_id")
