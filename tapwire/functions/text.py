@@ -78,9 +78,13 @@ def field_arrays(line: Column) -> tuple[Column, Column, Column]:
     return keys, values, F.size(F.regexp_extract_all(line, F.lit(integer), 0))
 
 
-def field_text(keys: Column, values: Column, prefix: str) -> Column:
-    """Value text of the last token starting with ``prefix``; NULL when none does."""
-    pos = F.array_position(F.reverse(keys), F.lit(prefix[:-1]))
+def field_text(keys: Column, values: Column, prefix: str, reversed_keys: Column | None = None) -> Column:
+    """Value text of the last token starting with ``prefix``; NULL when none does.
+
+    ``reversed_keys`` may pass ``reverse(keys)`` computed once for all fields.
+    """
+    rev = F.reverse(keys) if reversed_keys is None else reversed_keys
+    pos = F.array_position(rev, F.lit(prefix[:-1]))
     return F.when(pos > 0, F.element_at(values, -pos.cast("int")))
 
 

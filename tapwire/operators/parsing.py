@@ -79,7 +79,8 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
     parsed = F.struct(X.tokens(F.col("_norm")).alias("_tok"), keys.alias("_fk"), values.alias("_fv"),
                       ints.alias("_fi"))
     arrays = norm.select("*", F.inline(F.array(parsed)))
-    texts = F.struct(*[X.field_text(F.col("_fk"), F.col("_fv"), prefix).alias(f"_x_{name}")
+    arrays = arrays.select("*", F.inline(F.array(F.struct(F.reverse(F.col("_fk")).alias("_fkr")))))
+    texts = F.struct(*[X.field_text(F.col("_fk"), F.col("_fv"), prefix, F.col("_fkr")).alias(f"_x_{name}")
                        for prefix, name, _ in X.TCP_FIELDS])
     return arrays.select("*", F.inline(F.array(texts)))
 
