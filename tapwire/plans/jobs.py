@@ -204,7 +204,7 @@ def duplicate_dumps_job(spark: SparkSession, folder: str) -> DataFrame:
 def packet_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the packets with duplicate loads removed to a new table and return it as read back."""
     out = os.path.join(job_dir(spark, "packet_dedup"), "packets")
-    QU.dedup_packets(Store(spark, folder).packets).write.mode("overwrite") \
+    QU.dedup_packets(Store(spark, folder).packets).write.mode("errorifexists") \
         .partitionBy("capture_direction").parquet(out)
     return spark.read.parquet(out).select(*PACKET_COLUMNS)
 
@@ -319,10 +319,10 @@ def dimension_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     out = job_dir(spark, "dimension_upsert")
     upserted = LO.dimension_upsert(s.switches, s.ports, s.hosts, _docs(spark, folder))
-    upserted.write.mode("overwrite").parquet(os.path.join(out, "dimensions"))
+    upserted.write.mode("errorifexists").parquet(os.path.join(out, "dimensions"))
     written = spark.read.parquet(os.path.join(out, "dimensions"))
     for name, df in LO.split_dimensions(written).items():
-        df.write.mode("overwrite").parquet(os.path.join(out, name))
+        df.write.mode("errorifexists").parquet(os.path.join(out, name))
     return written
 
 
@@ -330,7 +330,7 @@ def load_resume_job(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     out = os.path.join(job_dir(spark, "load_resume"), "packets")
     merged = LO.load_resume(s.packets, _lines(spark, folder), _docs(spark, folder), s.ports, s.switches, s.hosts)
-    merged.write.mode("overwrite").partitionBy("capture_direction").parquet(out)
+    merged.write.mode("errorifexists").partitionBy("capture_direction").parquet(out)
     return spark.read.parquet(out).select(*PACKET_COLUMNS)
 
 

@@ -42,20 +42,28 @@ def topology_tables(docs: DataFrame) -> dict[str, DataFrame]:
 
 
 def _counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    rows = [(name, spark.read.parquet(path).count()) for name, path in tables.items()]
+    rows = [(name, ST.read_versions(spark, path).count()) for name, path in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def read_table_version(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The current version of a table written by ``topology_load`` under ``out``."""
+    return ST.read_versions(spark, os.path.join(out, name))
+
+
 def topology_load(spark: SparkSession, docs: DataFrame, out: str) -> DataFrame:
-    """Validate the document, then (over)write the switches, ports, links and hosts tables.
+    """Validate the document, then write the switches, ports, links and hosts tables.
 
-    Returns ``table_name, row_count``; running it again rewrites the same tables.
+    Each table is written as a new committed version (``sources.store``);
+    readers see the latest one, so running it again gives the same tables,
+    not doubled ones, and nothing earlier is deleted.
+    Returns ``table_name, row_count``.
     """
     validate_topology(docs)
     paths = {}
     for name, df in topology_tables(docs).items():
         paths[name] = os.path.join(out, name)
-        df.write.mode("overwrite").parquet(paths[name])
+        ST.write_version(spark, df, paths[name])
     return _counts(spark, paths)
 
 
@@ -110,7 +118,7 @@ def full_load(spark: SparkSession, docs: DataFrame, lines: DataFrame, blobs: Dat
             .write.mode("append").parquet(os.path.join(out, "rejects"))
         rejected.unpersist()
 
-    counts = [(name, spark.read.parquet(os.path.join(out, name)).count()) for name in TOPOLOGY_TABLES]
+    counts = [(name, read_table_version(spark, out, name).count()) for name in TOPOLOGY_TABLES]
     packets = ST.read_packets(spark, table)
     counts.append(("packets", 0 if packets is None else packets.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

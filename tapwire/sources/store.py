@@ -67,10 +67,10 @@ def write_packets(spark: SparkSession, rows: DataFrame, table: str, files: DataF
     import time
 
     batch = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("overwrite").partitionBy("capture_direction").parquet(os.path.join(table, f"batch={batch}"))
+    rows.write.mode("errorifexists").partitionBy("capture_direction").parquet(os.path.join(table, f"batch={batch}"))
     covered = files if files is not None else rows.select("source_file").distinct()
     (covered.select("source_file").distinct().withColumn("batch", F.lit(batch))
-     .write.mode("overwrite").parquet(os.path.join(_manifest_path(table), f"batch={batch}")))
+     .write.mode("errorifexists").parquet(os.path.join(_manifest_path(table), f"batch={batch}")))
     return batch
 
 
@@ -81,3 +81,36 @@ def max_id(spark: SparkSession, table: str) -> int:
         return -1
     value = rows.agg(F.max("id")).first()[0]
     return -1 if value is None else int(value)
+
+
+# ---------------------------------------------------------------- versioned tables
+
+def _new_folder(slot: str) -> str:
+    import time
+
+    return f"{slot}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(spark: SparkSession, df: DataFrame, table: str, slot: str = "current") -> str:
+    """Write ``df`` as a new version of ``slot`` in ``table`` without touching earlier data.
+
+    The rows go to a fresh folder; then one commit row ``(slot, folder)`` is
+    appended. Readers take, per slot, the latest committed folder, so a
+    rewrite replaces a slot's rows and an interrupted write is never seen.
+    """
+    folder = _new_folder(slot)
+    df.write.mode("errorifexists").parquet(os.path.join(table, f"version={folder}"))
+    (spark.createDataFrame([(slot, folder)], "slot string, folder string")
+     .write.mode("errorifexists").parquet(os.path.join(table, "_commits", f"c={folder}")))
+    return folder
+
+
+def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
+    """Union of the latest committed version of every slot of ``table`` (None when nothing is committed)."""
+    commits = os.path.join(table, "_commits")
+    if not path_exists(spark, commits):
+        return None
+    latest = spark.read.parquet(commits).groupBy("slot").agg(F.max("folder").alias("folder")).collect()
+    if not latest:
+        return None
+    return spark.read.parquet(*[os.path.join(table, f"version={r['folder']}") for r in latest])
