@@ -172,43 +172,40 @@ def _listings(boundary: int, common: np.ndarray, levels: np.ndarray):
     return listed
 
 
-def _name_filter(nodes: DataFrame) -> np.ndarray:
-    """A fixed 8 MB bit table that holds every given node; other nodes seldom pass while there are few, and a join removes them."""
-    bits = nodes.groupBy(F.expr("cast(node & 1048575 as int)").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(node, 20) & 63 as int))")).alias("bits")).toArrow()
+def _name_filter(names: DataFrame) -> np.ndarray:
+    """A fixed 8 MB bit table that holds every given name; other names seldom pass while there are few, and a join removes them."""
+    bits = names.groupBy(F.expr("cast(name & 1048575 as int)").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(name, 20) & 63 as int))")).alias("bits")).toArrow()
     table = np.zeros(1 << 20, np.uint64)
     table[np.asarray(bits["at"])] = np.asarray(bits["bits"], np.int64).view(np.uint64)
     return table
 
 
-def _sets_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The whole shingle sets of the given nodes: node, shingles."""
-    table = _name_filter(nodes)
+def _sets_of(documents: DataFrame, names: DataFrame) -> DataFrame:
+    """Whole shingle sets (node, shingles), each from the one document that stands for its copies; names: node ^ doc_id of these."""
+    table = _name_filter(names)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            names, sets = [], []
-            for _, shingles in shingle_sets(batch["text"]):
+            ids, nodes, sets = batch["doc_id"].fill_null(0).to_pylist(), [], []
+            for row, shingles in shingle_sets(batch["text"]):
                 node = node_of(shingles)
-                if node not in seen and int(table[node & 1048575]) >> (node >> 20 & 63) & 1:
-                    seen.add(node)
-                    names.append(node)
+                if int(table[(name := node ^ ids[row]) & 1048575]) >> (name >> 20 & 63) & 1:
+                    nodes.append(node)
                     sets.append(shingles.view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    sets = documents.select("text").mapInArrow(chosen, "node long, shingles array<long>")
-    return write_and_read(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(chosen, "node long, shingles array<long>")
 
 
 def _linked(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the candidate pairs (a, b) whose sets have a similarity of 0.75 or more."""
-    sketches = nodes.select("node", "n", "sketch")
-    possible = (pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+    sketches = nodes.select("node", "n", "sketch", F.expr("node ^ coalesce(doc_id, 0)").alias("name"))
+    possible = (pairs.join(sketches.toDF("a", "n_a", "sketch_a", "name_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b", "name_b"), "b")
                 .where("7 * aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x) <= n_a + n_b"))
-    possible = write_and_read(possible.select("a", "b"), "candidate-pairs")
-    sets = _sets_of(documents, possible.select(F.col("a").alias("node")).union(possible.select("b")).distinct())
-    both = possible.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    possible = write_and_read(possible.select("a", "b", "name_a", "name_b"), "candidate-pairs")
+    sets = _sets_of(documents, possible.select(F.explode(F.array("name_a", "name_b")).alias("name")))
+    both = possible.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
     return write_and_read(shared.where("100 * shared >= 75 * (sizes - shared)").select("a", "b"), "links")
 
@@ -237,9 +234,10 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
     roots = connected_components(links)
     rooted = lists.join(roots, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
-    mixed = (rooted.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-             .where("roots > 1").select("key", "main"))
-    rest = rooted.join(mixed, "key").where("root <> main").select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
+    rooted = rooted.withColumns({"least": F.min("root").over(by_key), "most": F.max("root").over(by_key)}).where("least <> most").select("key", "node", "n", "root")
+    rooted = write_and_read(rooted, "mixed-lists")
+    main = rooted.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"))
+    rest = rooted.join(main, "key").where("root <> main").select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
     across = (rest.join(rooted, "key").where("root_a <> root and 4 * least(n_a, n) >= 3 * greatest(n_a, n)")
               .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
     roots = connected_components(links.union(_linked(documents, nodes, across)))
