@@ -33,8 +33,8 @@ from tapwire.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SKETCH_LONGS = 16
-#: Shingles whose frequency is known to all tasks (9 bytes each). It only orders them: a longer list makes shorter inverted lists.
-KNOWN_COMMON = 1 << 20
+#: Shingles whose frequency is known to all tasks (5 bytes each). It only orders them: a longer table makes shorter inverted lists.
+KNOWN_COMMON = 1 << 22
 #: Shingles that one task counts together before it reports the repeated ones.
 COUNTED_TOGETHER = 1 << 22
 
@@ -97,8 +97,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common_shingles(repeats: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """The most frequent shingles, sorted, with the level of their frequency; and the sum of all squared frequencies.
+    """The most frequent shingles with the level of their frequency; and the sum of all squared frequencies.
 
+    A shingle goes by the upper half of its hash here. Others that share it are ordered alike everywhere, which is all that matters.
     Levels are powers of two. Whole levels are taken from the top while they fit into KNOWN_COMMON.
     """
     counts = repeats.groupBy("node").agg(F.sum("n").alias("n")).withColumn("level", F.log2("n").cast("int"))
@@ -108,9 +109,9 @@ def _common_shingles(repeats: DataFrame) -> tuple[np.ndarray, np.ndarray, float]
         squares += square
         room -= keys
         lowest = level if room >= 0 else lowest
-    known = counts.where(F.col("level") >= lowest).select("node", "level").toArrow()
-    keys = np.asarray(known["node"], np.int64).view(np.uint64)
-    order = np.argsort(keys)
+    known = counts.where(F.col("level") >= lowest).select(F.shiftrightunsigned("node", 32).alias("half"), F.col("level").cast("byte")).toArrow()
+    keys = np.asarray(known["half"], np.int64).astype(np.uint32)
+    order = np.argsort(keys, kind="stable")
     return keys[order], np.asarray(known["level"], np.uint8)[order], squares
 
 
@@ -136,42 +137,54 @@ def size_boundary(list_length: float) -> int:
     return n
 
 
-def signatures(shingles: np.ndarray, boundary: int, common: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """Keys under which a set is listed: subsets if it is small, its rarest shingles if it may meet a large set."""
-    n, parts = len(shingles), []
+def signatures(shingles: np.ndarray, boundary: int, common: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Keys under which a set is listed: subsets if it is small, its rarest shingles if it may meet a large set.
+
+    Also the place of each key in the set's order (0 for subsets), and how common the set's shingles are.
+    """
+    n, parts, places = len(shingles), [], []
+    level = np.zeros(n, np.uint8)
+    if len(common):
+        halves = (shingles >> np.uint64(32)).astype(np.uint32)
+        at = np.minimum(np.searchsorted(common, halves), len(common) - 1)
+        level = np.where(common[at] == halves, levels[at], 0)
     if n <= boundary:
         for c in subset_sizes(n, boundary):
             chosen = np.array(list(combinations(range(n), c)))
             parts.append(mix(mix(shingles)[chosen].sum(axis=1, dtype=np.uint64) + np.uint64(c)))
+            places.append(np.zeros(len(chosen), np.int32))
     if 4 * n // 3 > boundary:
-        level = np.zeros(n, np.uint8)
-        if len(common):
-            at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-            level = np.where(common[at] == shingles, levels[at], 0)
         parts.append(shingles[np.argsort(level, kind="stable")[: prefix_length(n)]])
-    return np.concatenate(parts)
+        places.append(np.arange(1, prefix_length(n) + 1, dtype=np.int32))
+    return np.concatenate(parts), np.concatenate(places), int(1000 * level.mean())
 
 
 def _listings(boundary: int, common: np.ndarray, levels: np.ndarray):
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, nodes, sizes = [], [], []
+            keys, places, nodes = [], [], []
             for _, shingles in shingle_sets(batch["text"]):
                 if len(shingles) and (node := node_of(shingles)) not in seen:
                     seen.add(node)
-                    keys.append(signatures(shingles, boundary, common, levels))
-                    nodes.append(node)
-                    sizes.append(len(shingles))
+                    own, at, centre = signatures(shingles, boundary, common, levels)
+                    keys.append(own)
+                    places.append(at)
+                    nodes.append((node, len(shingles), centre, len(own)))
             if keys:
-                each = [len(k) for k in keys]
+                node, n, centre, each = np.array(nodes, np.int64).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), each)), pa.array(np.repeat(np.array(sizes, np.int32), each))],
-                    names=["key", "node", "n"])
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(places)), *(pa.array(np.repeat(c, each)) for c in (node, n.astype(np.int32), centre.astype(np.int32)))],
+                    names=["key", "at", "node", "n", "centre"])
 
     return listed
 
 
+#: Whether two entries of one list can be the first shingle that two linked sets share: behind it, both hold all others that a link needs.
+MAY_LINK = """4 * least(n, other_n) >= 3 * greatest(n, other_n) and
+    at + ceil(3 * (n + other_n) / 7) <= n + 1 and other_at + ceil(3 * (n + other_n) / 7) <= other_n + 1"""
+
+
 def _name_filter(names: DataFrame) -> np.ndarray:
     """A fixed 8 MB bit table that holds every given name; other names seldom pass while there are few, and a join removes them."""
     bits = names.groupBy(F.expr("cast(name & 1048575 as int)").alias("at")).agg(
@@ -223,23 +236,23 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     total = own.agg(F.sum("n")).first()[0] or 1
     nodes = write_and_read(own.where("n > 0").dropDuplicates(["node"]), "nodes")
 
-    listed = documents.select("text").mapInArrow(_listings(size_boundary(1 + squares / total), common, levels), "key long, node long, n int")
+    listed = documents.select("text").mapInArrow(_listings(size_boundary(1 + squares / total), common, levels), "key long, at int, node long, n int, centre int")
     by_key = Window.partitionBy("key")
-    lists = (listed.withColumn("leader", F.min(F.struct("node", "n")).over(by_key)).withColumn("last", F.max("node").over(by_key))
-             .where("leader.node <> last").select("key", "node", "n", F.col("leader.node").alias("leader"), F.col("leader.n").alias("leader_n")))
+    # The original of many near copies has no rare shingles of its own, so it leads their lists.
+    lists = (listed.withColumn("leader", F.max(F.struct("centre", "node", "n")).over(by_key)).withColumns({"least": F.min("node").over(by_key), "most": F.max("node").over(by_key)})
+             .where("least <> most").select("key", "at", "node", "n", F.col("leader.node").alias("leader"), F.col("leader.n").alias("leader_n")))
     lists = write_and_read(lists, "inverted-lists")
 
     to_leader = lists.where("node <> leader and 4 * least(n, leader_n) >= 3 * greatest(n, leader_n)").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = _linked(documents, nodes, to_leader)
 
     roots = connected_components(links)
-    rooted = lists.join(roots, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
-    rooted = rooted.withColumns({"least": F.min("root").over(by_key), "most": F.max("root").over(by_key)}).where("least <> most").select("key", "node", "n", "root")
+    rooted = lists.join(roots, "node", "left").select("key", "at", "node", "n", F.coalesce("root", "node").alias("root"))
+    rooted = rooted.withColumns({"least": F.min("root").over(by_key), "most": F.max("root").over(by_key)}).where("least <> most").select("key", "at", "node", "n", "root")
     rooted = write_and_read(rooted, "mixed-lists")
     main = rooted.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"))
-    rest = rooted.join(main, "key").where("root <> main").select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    across = (rest.join(rooted, "key").where("root_a <> root and 4 * least(n_a, n) >= 3 * greatest(n_a, n)")
-              .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+    rest = rooted.join(main, "key").where("root <> main").select("key", F.col("at").alias("other_at"), F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
+    across = rest.join(rooted, "key").where(f"root <> other_root and {MAY_LINK}").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     roots = connected_components(links.union(_linked(documents, nodes, across)))
 
     rooted = own.join(roots, "node", "left").select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
