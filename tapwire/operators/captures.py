@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapwire.operators.parsing import attribute, loaded_rows, packet_headers, parse_lines
 from tapwire.operators.topology import topology_links
 from tapwire.schemas import CAPTURE_PACKET_COLUMNS, FLOW_KEY
-from tapwire.sources.captures import (capture_records, capture_scan, converted_paths, file_formats,
+from tapwire.sources.captures import (PCAP_MAGIC, PCAPNG_SHB, capture_records, capture_scan, converted_paths, file_formats,
                                       is_capture, pending_captures)
 
 DECODE_COLUMNS = ["source_file", "packet_number", "event_time", "ts_us", "timestamp_seconds", "total_length",
@@ -92,9 +92,9 @@ def capture_rejects(blobs: DataFrame, lines: DataFrame, docs: DataFrame) -> Data
     files = pending_attributed(blobs, lines, docs)
     by_name = files.filter(F.col("status") != "ok").select(F.col("path").alias("source_file"),
                                                          F.col("status").alias("reason"))
-    formats = file_formats(files.filter(F.col("status") == "ok").select("path", "content"))
-    bad = formats.filter(F.col("kind") == "other").select(F.col("path").alias("source_file"),
-                                                          F.lit("bad_magic").alias("reason"))
+    magic = F.substring(F.col("content"), 1, 4)
+    known = [F.lit(m) for m in (*PCAP_MAGIC, PCAPNG_SHB)]
+    bad = files.filter((F.col("status") == "ok") & ~magic.isin(*known)).select(F.col("path").alias("source_file"), F.lit("bad_magic").alias("reason"))
     return by_name.unionByName(bad)
 
 

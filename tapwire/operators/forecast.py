@@ -1,13 +1,12 @@
 """Forecast link load from its per-second history.
 
-Per switch link and direction, the load of every second of a recent
-history window, up to the last busy second (idle seconds count as zero),
-is fitted with a least-squares line. The fit needs only five sums per link direction
+Per switch link and direction, the load of every second from the first to
+the last busy one (idle seconds count as zero) is fitted with a
+least-squares line. The fit needs only five sums per link direction
 (``n``, ``Σx``, ``Σx²``, ``Σy``, ``Σxy``; the first three follow from the
 time span in closed form), so it is a plain aggregate over per-second
 loads. The forecast for minute ``h`` after the last second is the line's
-mean over that minute, never below zero; a history shorter than a minute
-forecasts its mean load.
+mean over that minute, never below zero.
 """
 
 from __future__ import annotations
@@ -19,10 +18,6 @@ from tapwire.operators.captures import attributed_decode
 from tapwire.operators.load import switch_link_sides
 from tapwire.operators.topology import topology_links
 
-# Shorter histories forecast their mean load instead of extrapolating a trend.
-MIN_TREND_SECONDS = 60
-
-
 def per_second_link_load(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Bits per second of absolute capture time per switch link and direction (outbound captures)."""
     sides = F.broadcast(switch_link_sides(links))
@@ -32,15 +27,9 @@ def per_second_link_load(rows: DataFrame, links: DataFrame) -> DataFrame:
             .agg((F.sum("total_length") * 8).alias("bits")))
 
 
-def forecast_load(per_second: DataFrame, minutes: int = 5, history: int = 600) -> DataFrame:
-    """Trend fit over the last ``history`` seconds and forecast for the next ``minutes`` minutes.
-
-    The history window ends at each link direction's last busy second.
-    """
-    last = per_second.groupBy("link_id", "direction").agg(F.max("second").alias("_last"))
-    recent = (per_second.join(last, ["link_id", "direction"])
-              .filter(F.col("second") > F.col("_last") - history).drop("_last"))
-    fit = recent.groupBy("link_id", "direction").agg(
+def forecast_load(per_second: DataFrame, minutes: int = 5) -> DataFrame:
+    """Trend fit over the whole history and forecast for the next ``minutes`` minutes."""
+    fit = per_second.groupBy("link_id", "direction").agg(
         F.min("second").alias("t0"), F.max("second").alias("t1"),
         F.sum("bits").cast("double").alias("sy"),
         F.sum(F.col("bits").cast("double") * F.col("second")).alias("sty"))
@@ -50,7 +39,7 @@ def forecast_load(per_second: DataFrame, minutes: int = 5, history: int = 600) -
     sx = n * (n - 1) / 2
     sxx = (n - 1) * n * (2 * n - 1) / 6
     denom = n * sxx - sx * sx
-    slope = F.when(denom > 0, (n * sxy - sx * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    slope = F.coalesce(F.try_divide(n * sxy - sx * F.col("sy"), denom), F.lit(0.0))
     fitted = fit.select("link_id", "direction", "t0", "t1", n.alias("n"), (F.col("sy") / n).alias("mean_bps"),
                         slope.alias("trend_bps_per_s"),
                         ((F.col("sy") - slope * sx) / n).alias("intercept"))
@@ -60,9 +49,7 @@ def forecast_load(per_second: DataFrame, minutes: int = 5, history: int = 600) -
     return out.select(
         "link_id", "direction", F.col("horizon_minute").cast("int"),
         F.timestamp_seconds(F.col("t1") + 1 + (F.col("horizon_minute") - 1) * 60).alias("minute_start"),
-        F.when(F.col("n") >= MIN_TREND_SECONDS,
-               F.greatest(F.col("intercept") + F.col("trend_bps_per_s") * center, F.lit(0.0)))
-        .otherwise(F.col("mean_bps")).alias("forecast_bps"),
+        F.greatest(F.col("intercept") + F.col("trend_bps_per_s") * center, F.lit(0.0)).alias("forecast_bps"),
         F.col("n").cast("bigint").alias("history_seconds"), "mean_bps", "trend_bps_per_s")
 
 

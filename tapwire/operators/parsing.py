@@ -149,8 +149,7 @@ def parse_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     ``bad_header`` or ``bad_field``; lines of unattributed files keep their
     file ``status`` and a NULL reason.
     """
-    scanned = (summary_scan(lines).sortWithinPartitions("source_file", "line_no", "value")
-               .withColumn("_row", F.monotonically_increasing_id()))
+    scanned = summary_scan(lines).withColumn("_row", F.monotonically_increasing_id())
     attributed = attribute(scanned, docs)
     t = _with_tokens(attributed)
     tok = F.col("_tok")
@@ -184,7 +183,7 @@ def text_ingest(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Typed packet rows of every loadable line of every attributed dump.
 
     ``id`` is unique over the output: lines are numbered after the
-    de-duplicating shuffle, within partitions sorted by their full key.
+    de-duplicating shuffle.
     """
     return loaded_rows(parse_lines(lines, docs))
 

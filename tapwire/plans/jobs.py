@@ -23,9 +23,10 @@ from tapwire.operators import traffic as TR
 from tapwire.plans import dashboard as DB
 from tapwire.plans import loads as LO
 from tapwire.plans import sql as SQ
-from tapwire.schemas import PACKET_COLUMNS
+from tapwire.schemas import CAPTURE_PACKET_COLUMNS, PACKET_COLUMNS
 from tapwire.session import job_dir
 from tapwire.sources import captures as CS
+from tapwire.sources import store as ST
 from tapwire.sources import topology as TS
 from tapwire.sources.tables import Store, read_table
 
@@ -183,11 +184,17 @@ def l4_ports_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return PA.text_ingest(_lines(spark, folder), _docs(spark, folder))
+    """Load every dump into a new packets table, with its rejects and report beside it."""
+    out = job_dir(spark, "text_ingest")
+    LO.load_dumps(spark, _lines(spark, folder), _docs(spark, folder), out)
+    return ST.read_packets(spark, os.path.join(out, "packets")).select(*PACKET_COLUMNS)
 
 
 def ingest_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    return PA.ingest_rejects(PA.parse_lines(_lines(spark, folder), _docs(spark, folder)))
+    """Load every dump and return the rejects table; rejected files stay open for the next load."""
+    out = job_dir(spark, "ingest_rejects")
+    LO.load_dumps(spark, _lines(spark, folder), _docs(spark, folder), out)
+    return ST.read_versions(spark, os.path.join(out, "rejects"))
 
 
 def ingest_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +267,8 @@ def payload_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- captures
 
 def _blobs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "capture_blobs")
+    # The table holds many files in few row groups; dealt by path, they can be decoded side by side.
+    return read_table(spark, folder, "capture_blobs").repartition("path")
 
 
 def capture_scan_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +288,10 @@ def capture_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return CA.capture_ingest(_blobs(spark, folder), _lines(spark, folder), _docs(spark, folder))
+    """Load every capture without a text dump into a new packets table, with the rejected files beside it."""
+    out = job_dir(spark, "capture_ingest")
+    LO.load_captures(spark, _blobs(spark, folder), _lines(spark, folder), _docs(spark, folder), out)
+    return ST.read_packets(spark, os.path.join(out, "packets")).select(*CAPTURE_PACKET_COLUMNS)
 
 
 def traffic_trend_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,7 +332,7 @@ def dimension_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     upserted = LO.dimension_upsert(s.switches, s.ports, s.hosts, _docs(spark, folder))
     upserted.write.mode("errorifexists").parquet(os.path.join(out, "dimensions"))
     written = spark.read.parquet(os.path.join(out, "dimensions"))
-    for name, df in LO.split_dimensions(written).items():
+    for name, df in LO.split_dimensions(written, s.switches, s.ports, s.hosts).items():
         df.write.mode("errorifexists").parquet(os.path.join(out, name))
     return written
 
@@ -365,7 +376,7 @@ def dashboard_export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_query_job(spark: SparkSession, folder: str) -> DataFrame:
     SQ.register(spark, Store(spark, folder))
-    return SQ.run_sql(spark, SQ.PACKETS_PER_PORT_TEXT)
+    return SQ.run_sql(spark, SQ.RESETS_BY_SWITCH)
 
 
 def link_load_forecast_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,48 +78,66 @@ def _capture_rows(rows: DataFrame, base: int) -> DataFrame:
     return rows.withColumn("id", F.lit(base) + F.col("id") * 2 + 1).select(*STORED_PACKET_COLUMNS)
 
 
-def full_load(spark: SparkSession, docs: DataFrame, lines: DataFrame, blobs: DataFrame, out: str) -> DataFrame:
-    """Build the topology tables, load every text dump and every capture not yet converted.
+def _replace_files(spark: SparkSession, rows: DataFrame, files: DataFrame, table: str) -> None:
+    """Give ``table`` the new ``rows`` of ``files`` and keep those of all other files."""
+    stored = ST.read_versions(spark, table)
+    if stored is not None:
+        rows = stored.join(files, "source_file", "left_anti").unionByName(rows)
+    ST.write_version(spark, rows, table)
 
-    Writes under ``out``: the four topology tables, ``packets`` (batches
-    partitioned by direction, committed per file), ``rejects`` and
-    ``ingest_report``. Files already committed are skipped, so a second run
-    writes nothing; a run stopped midway leaves uncommitted batches that
-    readers ignore, and the next run loads those files again. Rejected
-    files are never committed and are retried by the next run.
-    Returns ``table_name, row_count`` for the five store tables.
+
+def load_dumps(spark: SparkSession, lines: DataFrame, docs: DataFrame, out: str) -> None:
+    """Load the text dumps that ``out`` does not hold yet: ``packets``, ``rejects`` and ``ingest_report``.
+
+    A file counts as done once its packets are committed, which happens last.
+    After a stop the next run replaces what was already written of it.
+    Rejected files are tried again by every run, with the same result.
     """
-    topology_load(spark, docs, out)
     table = os.path.join(out, "packets")
-    done = ST.committed_files(spark, table)
-    base = ST.max_id(spark, table) + 1
-
-    new_lines = lines.join(done, "source_file", "left_anti")
+    new_lines = lines.join(ST.committed_files(spark, table), "source_file", "left_anti")
     parsed = PA.parse_lines(new_lines, docs).persist()
-    ok_files = parsed.filter(F.col("status") == "ok").select("source_file").distinct()
+    files = parsed.select("source_file").distinct()
     if not parsed.isEmpty():
-        ST.write_packets(spark, _text_rows(parsed, base), table, files=ok_files)
-        rejects = PA.ingest_rejects(parsed)
-        rejects.write.mode("append").parquet(os.path.join(out, "rejects"))
-        PA.ingest_report(new_lines, parsed).write.mode("append").parquet(os.path.join(out, "ingest_report"))
+        _replace_files(spark, PA.ingest_rejects(parsed), files, os.path.join(out, "rejects"))
+        _replace_files(spark, PA.ingest_report(new_lines, parsed), files, os.path.join(out, "ingest_report"))
+        loaded = parsed.filter(F.col("status") == "ok").select("source_file").distinct()
+        if not loaded.isEmpty():
+            ST.write_packets(spark, _text_rows(parsed, ST.max_id(spark, table) + 1), table, files=loaded)
     parsed.unpersist()
 
+
+def load_captures(spark: SparkSession, blobs: DataFrame, lines: DataFrame, docs: DataFrame, out: str) -> None:
+    """Load the captures that have no text dump and that ``out`` does not hold yet, in the same order of writes."""
+    table = os.path.join(out, "packets")
     converted = lines.select("source_file").distinct()
-    pending = blobs.join(done.select(F.col("source_file").alias("path")), "path", "left_anti")
-    candidates = CA.pending_attributed(pending, converted, docs)
-    if not candidates.filter(F.col("status") == "ok").isEmpty():
+    pending = blobs.join(ST.committed_files(spark, table).withColumnRenamed("source_file", "path"), "path", "left_anti")
+    files = CA.pending_attributed(pending, converted, docs).select(F.col("path").alias("source_file"), "status").persist()
+    if not files.isEmpty():
         rejected = CA.capture_rejects(pending, converted, docs).persist()
-        cap_files = (candidates.filter(F.col("status") == "ok").select(F.col("path").alias("source_file"))
-                     .join(rejected.select("source_file"), "source_file", "left_anti"))
-        ST.write_packets(spark, _capture_rows(CA.capture_ingest(pending, converted, docs), base), table,
-                         files=cap_files)
-        rejected.select("source_file", F.lit(None).cast("bigint").alias("line_no"), "reason",
-                        F.lit(None).cast("string").alias("value")) \
-            .write.mode("append").parquet(os.path.join(out, "rejects"))
+        rejects = rejected.select("source_file", F.lit(None).cast("bigint").alias("line_no"), "reason", F.lit(None).cast("string").alias("value"))
+        _replace_files(spark, rejects, files.select("source_file"), os.path.join(out, "rejects"))
+        loaded = files.filter(F.col("status") == "ok").select("source_file").join(rejected, "source_file", "left_anti")
+        if not loaded.isEmpty():
+            rows = _capture_rows(CA.capture_ingest(pending, converted, docs), ST.max_id(spark, table) + 1)
+            ST.write_packets(spark, rows, table, files=loaded)
         rejected.unpersist()
+    files.unpersist()
 
+
+def full_load(spark: SparkSession, docs: DataFrame, lines: DataFrame, blobs: DataFrame, out: str) -> DataFrame:
+    """Build the topology tables, load every text dump and every capture not yet converted.
+
+    Writes under ``out``: the four topology tables, ``packets`` (batches
+    partitioned by direction, committed per file), ``rejects`` and
+    ``ingest_report``. A second run, and a run after a stop, leave all
+    tables as one complete run does.
+    Returns ``table_name, row_count`` for the five store tables.
+    """
+    topology_load(spark, docs, out)
+    load_dumps(spark, lines, docs, out)
+    load_captures(spark, blobs, lines, docs, out)
     counts = [(name, read_table_version(spark, out, name).count()) for name in TOPOLOGY_TABLES]
-    packets = ST.read_packets(spark, table)
+    packets = ST.read_packets(spark, os.path.join(out, "packets"))
     counts.append(("packets", 0 if packets is None else packets.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -180,14 +198,17 @@ def dimension_upsert(switches: DataFrame, ports: DataFrame, hosts: DataFrame, do
             .unionByName(shape(host_old.unionByName(host_new), "host")))
 
 
-def split_dimensions(upserted: DataFrame) -> dict[str, DataFrame]:
-    """Store-shaped switches, ports and hosts tables from ``dimension_upsert`` output."""
+def split_dimensions(upserted: DataFrame, switches: DataFrame, ports: DataFrame, hosts: DataFrame) -> dict[str, DataFrame]:
+    """Store-shaped switches, ports and hosts tables from ``dimension_upsert`` output; stored rows keep all their values."""
+    def table(entity: str, stored: DataFrame, *new) -> DataFrame:
+        added = upserted.filter((F.col("entity") == entity) & F.col("is_new")).select(*new)
+        return stored.select(*added.columns).unionByName(added)
+
     return {
-        "switches": upserted.filter("entity = 'switch'").select("id", "name", F.lit(None).cast("string").alias("location")),
-        "ports": upserted.filter("entity = 'port'").select("id", "switch_id", "port_number",
-                                                           F.lit("auto").alias("description")),
-        "hosts": upserted.filter("entity = 'host'").select("id", "name", F.lit(None).cast("string").alias("ip_address"),
-                                                           "mac_address", F.lit(None).cast("string").alias("location")),
+        "switches": table("switch", switches, "id", "name", F.lit(None).cast("string").alias("location")),
+        "ports": table("port", ports, "id", "switch_id", "port_number", F.lit("auto").alias("description")),
+        "hosts": table("host", hosts, "id", "name", F.lit(None).cast("string").alias("ip_address"), "mac_address",
+                       F.lit(None).cast("string").alias("location")),
     }
 
 

@@ -15,7 +15,6 @@ DEFAULT_CONF = {
     # Let small but CPU-heavy stages (line parsing, frame decoding) keep
     # several tasks instead of being coalesced into one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # A capture row holds a whole file: bound Arrow batches by bytes, not only rows.
@@ -25,12 +24,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "tapwire", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
+    """Create (or reuse) a session with the settings the library expects.
+
+    ``shuffle_partitions`` is Spark's own default unless given: adaptive
+    execution merges small partitions but cannot split too few large ones.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -44,13 +48,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs put their written tables and stream checkpoints under it, so that a
     lost executor or a restarted job finds them again. Where the session has
-    no such setting (a local test run), a fresh local folder is made and set.
+    no such setting, a fresh folder is made and set in local mode; a cluster
+    raises an error, since its machines would not see that folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = sc.getConf().get("spark.checkpoint.dir", None)
         if not path:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
             path = tempfile.mkdtemp(prefix="tapwire-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir()

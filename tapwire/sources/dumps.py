@@ -2,7 +2,8 @@
 
 Files are read with ``binaryFile`` (whole file per row, raw path names) and
 split into lines on ``\\n``, ``\\r\\n`` or ``\\r``, the way a text file is read
-line by line; ``line_no`` counts from 1 and a final line break does not add
+line by line; bytes that are not UTF-8 become replacement characters;
+``line_no`` counts from 1 and a final line break does not add
 an empty line. ``source_file`` is the path relative to the folder given.
 """
 
@@ -30,7 +31,7 @@ def read_dump_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -
     """Dump lines under ``folder``: ``source_file, file_modified, line_no, value``."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", pattern).load(folder))
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
     body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
     lines = F.when(F.length(text) > 0, F.split(body, r"\r\n|\r|\n")).otherwise(F.array().cast("array<string>"))
     return (files.select(relative_path(F.col("path"), folder).alias("source_file"),

@@ -52,3 +52,40 @@ def test_uncommitted_batch_is_invisible(spark, tmp_path):
     # a load stopped after writing its rows but before its commit
     rows.write.partitionBy("capture_direction").parquet(os.path.join(table, "batch=99999999999999999999-stopped"))
     assert ST.read_packets(spark, table).count() == n
+
+
+def test_every_table_of_a_load_survives_reruns_and_stops(spark, tmp_path):
+    docs = docs_frame(spark, LAB_TOPOLOGY)
+    lines = lines_frame(spark).unionByName(lines_frame(spark, "r1/notes.txt"))
+    out = str(tmp_path / "store")
+
+    def tables():
+        named = {n: ST.read_versions(spark, os.path.join(out, n)) for n in ("rejects", "ingest_report")}
+        named["packets"] = ST.read_packets(spark, os.path.join(out, "packets")).drop("id")
+        return {n: sorted(map(str, df.select(*sorted(df.columns)).collect())) for n, df in named.items()}
+
+    LO.load_dumps(spark, lines, docs, out)
+    once = tables()
+    assert all(once.values())
+    LO.load_dumps(spark, lines, docs, out)
+    assert tables() == once
+    # a load stopped after its rejects and report, before its packets were committed
+    stopped = str(tmp_path / "stopped")
+    parsed = PA.parse_lines(lines, docs)
+    ST.write_version(spark, PA.ingest_rejects(parsed), os.path.join(stopped, "rejects"))
+    ST.write_version(spark, PA.ingest_report(lines, parsed), os.path.join(stopped, "ingest_report"))
+    out = stopped
+    LO.load_dumps(spark, lines, docs, out)
+    assert tables() == once
+
+
+def test_upsert_keeps_stored_values(spark):
+    docs = docs_frame(spark, LAB_TOPOLOGY)
+    switches = spark.createDataFrame([(7, "s1", "rack 4")], "id int, name string, location string")
+    ports = spark.createDataFrame([(9, 7, 1, "uplink")], "id int, switch_id int, port_number int, description string")
+    hosts = spark.createDataFrame([(3, "h1", "10.0.0.1", "00:00:00:00:00:01", "desk")], "id int, name string, ip_address string, mac_address string, location string")
+    tables = LO.split_dimensions(LO.dimension_upsert(switches, ports, hosts, docs), switches, ports, hosts)
+    assert tables["switches"].filter("name = 's1'").first() == (7, "s1", "rack 4")
+    assert tables["ports"].filter("id = 9").first() == (9, 7, 1, "uplink")
+    assert tables["hosts"].filter("name = 'h1'").first() == (3, "h1", "10.0.0.1", "00:00:00:00:00:01", "desk")
+    assert tables["switches"].count() == 4
