@@ -239,11 +239,11 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     listed = documents.select("text").mapInArrow(_listings(size_boundary(1 + squares / total), common, levels), "key long, at int, node long, n int, centre int")
     by_key = Window.partitionBy("key")
     # The original of many near copies has no rare shingles of its own, so it leads their lists.
-    lists = (listed.withColumn("leader", F.max(F.struct("centre", "node", "n")).over(by_key)).withColumns({"least": F.min("node").over(by_key), "most": F.max("node").over(by_key)})
-             .where("least <> most").select("key", "at", "node", "n", F.col("leader.node").alias("leader"), F.col("leader.n").alias("leader_n")))
+    lists = (listed.withColumn("leader", F.max(F.struct("centre", "node", "n", "at")).over(by_key)).withColumns({"least": F.min("node").over(by_key), "most": F.max("node").over(by_key)})
+             .where("least <> most").select("key", "at", "node", "n", F.col("leader.node").alias("leader"), F.col("leader.n").alias("other_n"), F.col("leader.at").alias("other_at")))
     lists = write_and_read(lists, "inverted-lists")
 
-    to_leader = lists.where("node <> leader and 4 * least(n, leader_n) >= 3 * greatest(n, leader_n)").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    to_leader = lists.where(f"node <> leader and {MAY_LINK}").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = _linked(documents, nodes, to_leader)
 
     roots = connected_components(links)
