@@ -125,7 +125,7 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = RO
             diagonal = np.diag(table)
             gains = (_gain(table, after).sum(axis=1) + _gain(table, before[:, None]).sum(axis=0)
                      - _gain(diagonal, after) - _gain(diagonal, before) + _gain(diagonal, after + before + own)
-                     - _gain(table.sum(axis=1), after.sum() + own) - _gain(table.sum(axis=0), before.sum() + own))
+                     - _gain(table.sum(axis=1) + before, after.sum() + own) - _gain(table.sum(axis=0) + after, before.sum() + own))
             new = int(gains.argmax()) if gains.max() > gains[old] + 1e-6 else old
             table[new] += after
             table[:, new] += before
