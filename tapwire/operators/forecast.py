@@ -18,6 +18,7 @@ from tapwire.operators.captures import attributed_decode
 from tapwire.operators.load import switch_link_sides
 from tapwire.operators.topology import topology_links
 
+
 def per_second_link_load(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Bits per second of absolute capture time per switch link and direction (outbound captures)."""
     sides = F.broadcast(switch_link_sides(links))
