@@ -27,10 +27,8 @@ def relative_path(path: F.Column, folder: str) -> F.Column:
     return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20)).otherwise(path)
 
 
-def read_dump_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """Dump lines under ``folder``: ``source_file, file_modified, line_no, value``."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(folder))
+def dump_lines(files: DataFrame, folder: str) -> DataFrame:
+    """Split the rows of a ``binaryFile`` source, batch or stream, into dump lines."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
     body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
     lines = F.when(F.length(text) > 0, F.split(body, r"\r\n|\r|\n")).otherwise(F.array().cast("array<string>"))
@@ -38,3 +36,10 @@ def read_dump_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -
                          F.col("modificationTime").alias("file_modified"),
                          F.posexplode(lines).alias("pos", "value"))
             .select("source_file", "file_modified", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"))
+
+
+def read_dump_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
+    """Dump lines under ``folder``: ``source_file, file_modified, line_no, value``."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(folder))
+    return dump_lines(files, folder)
