@@ -129,7 +129,8 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
     paired = (roots.join(blocks, "root").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other")}))
-    links = (paired.select("root", "one", "two", "own", "vec_id", "copies", "vector").groupBy("root", "one", "two").applyInArrow(_count_links, "vec_id long, links long")
+    # Dealt by block pair, so that a large component is compared in many tasks.
+    links = (paired.select("root", "one", "two", "own", "vec_id", "copies", "vector").repartition("root", "one", "two").groupBy("root", "one", "two").applyInArrow(_count_links, "vec_id long, links long")
              .groupBy("vec_id").agg(F.sum("links").alias("links")))
 
     found = distinct.join(roots.select("vec_id", "root"), "vec_id", "left").join(links, "vec_id", "left").select(
