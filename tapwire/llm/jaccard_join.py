@@ -32,7 +32,8 @@ from tapwire.llm.words import mix, runs, text_slices
 from tapwire.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-SKETCH_LONGS = 16
+#: The least number of bits in a sketch. Larger sets take a bit or two per shingle, so that theirs tell as much.
+LEAST_SKETCH = 1024
 #: Shingles whose frequency is known to all tasks (5 bytes each). It only orders them: a longer table makes shorter inverted lists.
 KNOWN_COMMON = 1 << 22
 #: Shingles that one task counts together before it reports the repeated ones.
@@ -64,8 +65,9 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def sketch_of(shingles: np.ndarray) -> np.ndarray:
-    """Parity bits: two sketches differ in at most as many bits as their sets differ in shingles."""
-    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * SKETCH_LONGS), minlength=64 * SKETCH_LONGS) & 1
+    """Parity bits, a power of two of them: two sketches differ in at most as many bits as their sets differ in shingles."""
+    size = max(LEAST_SKETCH, 1 << len(shingles).bit_length())
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % size, minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -91,7 +93,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield repeated()
                 pending, size = [], 0
         flat = pa.array(np.concatenate(sketches) if sketches else np.empty(0, np.int64))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * SKETCH_LONGS), flat)
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sketches)], dtype=np.int32)), flat)
         yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), lists], schema=schema)
     yield repeated()
 
@@ -211,11 +213,21 @@ def _sets_of(documents: DataFrame, names: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(chosen, "node long, shingles array<long>")
 
 
+def _folded(sketch: str, other: str) -> str:
+    """The sketch at the other's length. Sets that may link differ by a third in size, so theirs has the same length or half of it."""
+    return f"""if(size({sketch}) > size({other}),
+        zip_with(slice({sketch}, 1, size({other})), slice({sketch}, size({other}) + 1, size({other})), (x, y) -> x ^ y), {sketch})"""
+
+
+#: How many bits of two sketches differ.
+SKETCH_DISTANCE = f"""aggregate(zip_with({_folded("sketch_a", "sketch_b")}, {_folded("sketch_b", "sketch_a")}, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"""
+
+
 def _linked(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the candidate pairs (a, b) whose sets have a similarity of 0.75 or more."""
     sketches = nodes.select("node", "n", "sketch", F.expr("node ^ coalesce(doc_id, 0)").alias("name"))
     possible = (pairs.join(sketches.toDF("a", "n_a", "sketch_a", "name_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b", "name_b"), "b")
-                .where("7 * aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x) <= n_a + n_b"))
+                .where(f"7 * {SKETCH_DISTANCE} <= n_a + n_b"))
     possible = write_and_read(possible.select("a", "b", "name_a", "name_b"), "candidate-pairs")
     sets = _sets_of(documents, possible.select(F.explode(F.array("name_a", "name_b")).alias("name")))
     both = possible.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")

@@ -62,6 +62,16 @@ def test_near_duplicates_equal_brute_force(documents):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_long_near_duplicates_link_whatever_their_sketch_lengths(spark):
+    pick = random.Random(6)
+    base = [f"w{pick.randrange(10**6)}" for _ in range(1200)]
+    # Sets of 1,196, 1,016 and 846 shingles: neighbours share 85 % and 83 %, the first and the last 71 %; the fourth shares a passage only.
+    rows = [(3, base), (7, base[:1020]), (9, base[:850]), (12, base[:300] + [f"v{i}" for i in range(900)])]
+    texts = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_components(texts).collect()}
+    assert got == {3: 3, 7: 3, 9: 3, 12: 12}
+
+
 def test_class_model_counts_and_unigram_scores(documents):
     tokens = [[*words(t), None] for t in texts()]
     held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(tokens))]
