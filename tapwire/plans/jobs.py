@@ -14,6 +14,7 @@ from tapwire.operators import captures as CA
 from tapwire.operators import flowlets as FL
 from tapwire.operators import flows as FW
 from tapwire.operators import forecast as FC
+from tapwire.operators import hosts as HO
 from tapwire.operators import load as LD
 from tapwire.operators import parsing as PA
 from tapwire.operators import quality as QU
@@ -256,6 +257,11 @@ def link_loss_job(spark: SparkSession, folder: str) -> DataFrame:
     return LD.link_loss(s.packets, s.links)
 
 
+def load_balance_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return LD.load_balance(s.packets, s.links, s.ports, s.switches)
+
+
 def distinct_flow_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
     return SK.distinct_flow_estimate(Store(spark, folder).packets)
 
@@ -310,6 +316,18 @@ def capture_convert_job(spark: SparkSession, folder: str) -> DataFrame:
     return CA.capture_convert(_blobs(spark, folder), _lines(spark, folder))
 
 
+def tcp_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
+    return HO.tcp_round_trip(_blobs(spark, folder), _docs(spark, folder))
+
+
+def host_addresses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the hosts table completed from the text dumps' traffic and return it as read back."""
+    out = os.path.join(job_dir(spark, "host_addresses"), "hosts")
+    docs = _docs(spark, folder)
+    HO.host_addresses(PA.text_ingest(_lines(spark, folder), docs), docs).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- loads, exports, SQL
 
 def topology_load_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ CASES = [
     (J.flow_summary_job, FW.FLOW_SUMMARY_SQL), (J.conversations_job, FW.CONVERSATIONS_SQL),
     (J.tcp_handshakes_job, FW.TCP_HANDSHAKES_SQL), (J.tcp_retransmissions_job, FW.TCP_RETRANSMISSIONS_SQL),
     (J.bottlenecks_job, LD.BOTTLENECKS_SQL), (J.switch_load_job, LD.SWITCH_LOAD_SQL),
-    (J.link_loss_job, LD.LINK_LOSS_SQL), (J.summary_scan_job, PA.SUMMARY_SCAN_SQL),
+    (J.link_loss_job, LD.LINK_LOSS_SQL), (J.load_balance_job, LD.LOAD_BALANCE_SQL), (J.summary_scan_job, PA.SUMMARY_SCAN_SQL),
     (J.capture_attribution_job, PA.CAPTURE_ATTRIBUTION_SQL), (J.packet_headers_job, PA.PACKET_HEADERS_SQL),
     (J.tcp_fields_job, PA.TCP_FIELDS_SQL), (J.tcp_flags_job, PA.TCP_FLAGS_SQL), (J.l4_ports_job, PA.L4_PORTS_SQL),
     (lambda s, f: J.text_ingest_job(s, f).drop("id"), PA.TEXT_INGEST_SQL),
