@@ -22,18 +22,18 @@ DECODE_COLUMNS = ["source_file", "packet_number", "event_time", "ts_us", "timest
                   "tcp_flag_set", "mss", "sack_perm", "tsval", "tsecr", "window_scale", "payload_length"]
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Decoded capture rows with absolute (``event_time``) and per-file relative clocks."""
+def decode_records(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded capture rows with absolute (``event_time``) and per-file relative clocks, and ``extra`` record columns."""
     return records.select(
         "source_file", "packet_number",
         F.timestamp_micros("event_us").alias("event_time"), "ts_us",
         (F.col("ts_us") / F.lit(1_000_000.0)).alias("timestamp_seconds"),
-        "total_length", *DECODE_COLUMNS[6:])
+        "total_length", *DECODE_COLUMNS[6:], *extra)
 
 
-def capture_decode(blobs: DataFrame) -> DataFrame:
+def capture_decode(blobs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per complete record of every capture file, with header fields decoded."""
-    return decode_records(capture_records(blobs.filter(is_capture(F.col("path")))))
+    return decode_records(capture_records(blobs.filter(is_capture(F.col("path")))), extra)
 
 
 def _attributed_files(blobs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -47,11 +47,11 @@ def pending_attributed(blobs: DataFrame, lines: DataFrame, docs: DataFrame) -> D
     return _attributed_files(blobs.join(pending, "path", "left_semi"), docs)
 
 
-def attributed_decode(blobs: DataFrame, docs: DataFrame) -> DataFrame:
+def attributed_decode(blobs: DataFrame, docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Decoded rows of capture files attributed ``ok``, with switch, port id and direction."""
     ok = _attributed_files(blobs, docs).filter(F.col("status") == "ok")
     meta = ok.select(F.col("path").alias("source_file"), "switch_name", "port_id", "capture_direction")
-    decoded = capture_decode(ok.select("path", "content"))
+    decoded = capture_decode(ok.select("path", "content"), extra)
     # One row per attributed file, bounded by the number of files; joined on the file name.
     return decoded.join(meta, "source_file")
 

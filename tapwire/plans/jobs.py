@@ -18,6 +18,7 @@ from tapwire.operators import hosts as HO
 from tapwire.operators import load as LD
 from tapwire.operators import parsing as PA
 from tapwire.operators import quality as QU
+from tapwire.operators import routes as RO
 from tapwire.operators import sketches as SK
 from tapwire.operators import topology as TP
 from tapwire.operators import traffic as TR
@@ -320,6 +321,10 @@ def tcp_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
     return HO.tcp_round_trip(_blobs(spark, folder), _docs(spark, folder))
 
 
+def flow_paths_job(spark: SparkSession, folder: str) -> DataFrame:
+    return RO.flow_paths(_blobs(spark, folder), _docs(spark, folder))
+
+
 def host_addresses_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the hosts table completed from the text dumps' traffic and return it as read back."""
     out = os.path.join(job_dir(spark, "host_addresses"), "hosts")

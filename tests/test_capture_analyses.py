@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 import pytest
 
 from helpers import LAB_TOPOLOGY, docs_frame, packets_frame
-from tapwire.operators import captures, hosts
+from tapwire.operators import captures, hosts, routes
 from test_captures import OPTIONS, eth, ipv4, pcap, tcp
 
 H1, H2 = (10, 0, 0, 1), (10, 0, 0, 2)
@@ -87,3 +87,17 @@ def test_reconcile_finds_changed_and_missing_lines(spark, docs):
     changed = dump.filter("line_no <> 4").selectExpr(
         "source_file", "file_modified", "line_no", f"if(line_no = 2, replace(value, ' TCP {size} ', ' TCP {size + 1} '), value) AS value")
     assert [tuple(r) for r in captures.text_capture_reconcile(files, changed, docs).collect()] == [("r1/s1-eth1_in.pcap", 4, 3, 2, 1, 1, 0)]
+
+
+def test_flow_paths_follow_packets_through_the_switches(spark, docs):
+    upper = ["s1-eth1_in", "s1-eth2_out", "s2-eth1_in", "s2-eth2_out", "s4-eth1_in", "s4-eth3_out"]
+    lower = ["s1-eth1_in", "s1-eth3_out", "s3-eth1_in", "s3-eth2_out", "s4-eth2_in", "s4-eth3_out"]
+    files = {}
+    # Two packets by the upper way, one by the lower 20 ms later, one by the upper after 2 s, and one that is lost on its way.
+    for ident, start, way in [(5, 0, upper), (6, 1000, upper), (7, 21_000, lower), (8, 2_021_000, upper), (9, 2_022_000, upper[:3])]:
+        packet = bytearray(data(ident))
+        packet[18:20] = ident.to_bytes(2, "big")
+        for hop, name in enumerate(way):
+            files.setdefault(name, []).append((start + 10 * (hop // 2), bytes(packet)))
+    rows = [tuple(r) for r in routes.flow_paths(blobs(spark, files), docs).collect()]
+    assert rows == [("r1", "10.0.0.1", "10.0.0.2", 4000, 80, "TCP", 5, 1, 2, "s1>s2>s4", 2, 1)]
