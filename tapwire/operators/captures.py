@@ -210,7 +210,7 @@ def summary_text(rows: DataFrame) -> F.Column:
     ``frame  time  src → dst  PROTO  length  [sport → dport] [flags] Seq= Ack= Win= Len= MSS= SACK_PERM TSval= TSecr= WS=``
 
     Packets without ports say so in words, since a dump line needs some
-    information after its length to be loaded.
+    information after its length to be loaded. Unknown addresses and protocols read ``-``.
     """
     def kv(key, col):
         return F.when(F.col(col).isNotNull(), F.concat(F.lit(f" {key}="), F.col(col).cast("string")))
@@ -223,8 +223,8 @@ def summary_text(rows: DataFrame) -> F.Column:
     tcp = F.col("protocol") == "TCP"
     return F.concat(
         F.format_string("%7d %12.6f ", F.col("packet_number"), F.col("timestamp_seconds")),
-        F.coalesce(F.col("src_ip"), F.lit("?")), F.lit(" → "), F.coalesce(F.col("dst_ip"), F.lit("?")),
-        F.lit(" "), F.coalesce(F.col("protocol"), F.lit("?")), F.lit(" "), F.col("total_length").cast("string"),
+        F.coalesce(F.col("src_ip"), F.lit("-")), F.lit(" → "), F.coalesce(F.col("dst_ip"), F.lit("-")),
+        F.lit(" "), F.coalesce(F.col("protocol"), F.lit("-")), F.lit(" "), F.col("total_length").cast("string"),
         F.coalesce(ports, F.lit(" no transport ports")), F.coalesce(flags, F.lit("")),
         F.coalesce(F.when(tcp, kv("Seq", "seq")), F.lit("")),
         F.coalesce(F.when(tcp, kv("Ack", "ack")), F.lit("")),

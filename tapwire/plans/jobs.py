@@ -344,6 +344,15 @@ def full_load_job(spark: SparkSession, folder: str) -> DataFrame:
                         os.path.join(job_dir(spark, "full_load"), "store"))
 
 
+def convert_and_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn captures without a dump into text dumps, load these into a new packets table and return its rows."""
+    out = job_dir(spark, "convert_and_load")
+    LO.convert_and_load(spark, _blobs(spark, folder), _lines(spark, folder), _docs(spark, folder), out)
+    return ST.read_packets(spark, os.path.join(out, "packets")).select(
+        "source_file", "packet_number", "timestamp_seconds", "src_ip", "dst_ip", "protocol", "total_length", "tcp_flags",
+        "payload_length", "src_l4_port", "dst_l4_port", "capture_direction", "src_port_id", "dst_port_id")
+
+
 def packet_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = PA.text_ingest(_lines(spark, folder), _docs(spark, folder))
     return LO.packet_sink(spark, rows, os.path.join(job_dir(spark, "packet_sink"), "packets"))

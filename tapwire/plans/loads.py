@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,6 +125,26 @@ def load_captures(spark: SparkSession, blobs: DataFrame, lines: DataFrame, docs:
     files.unpersist()
 
 
+def convert_and_load(spark: SparkSession, blobs: DataFrame, lines: DataFrame, docs: DataFrame, out: str) -> None:
+    """Convert every capture without a text dump into one, then load these dumps by the text path.
+
+    ``lines`` are the dumps that exist already. The new ones go to ``dumps``
+    under ``out`` and are seen only once all are complete; ``packets``,
+    ``rejects`` (unreadable captures among them) and ``ingest_report`` stand
+    beside them. A run after a stop goes on from there, and a repeated one
+    adds nothing.
+    """
+    dumps = os.path.join(out, "dumps")
+    converted, names = ST.read_versions(spark, dumps), lines.select("source_file")
+    new = CA.capture_convert(blobs, names if converted is None else names.union(converted.select("source_file")))
+    if converted is None or not new.isEmpty():
+        ST.write_version(spark, new, dumps, slot=uuid.uuid4().hex)
+    load_dumps(spark, ST.read_versions(spark, dumps), docs, out)
+    unreadable = CA.capture_rejects(blobs, names, docs).filter("reason = 'bad_magic'").select(
+        "source_file", F.lit(None).cast("bigint").alias("line_no"), "reason", F.lit(None).cast("string").alias("value"))
+    _replace_files(spark, unreadable, unreadable.select("source_file"), os.path.join(out, "rejects"))
+
+
 def full_load(spark: SparkSession, docs: DataFrame, lines: DataFrame, blobs: DataFrame, out: str) -> DataFrame:
     """Build the topology tables, load every text dump and every capture not yet converted.
 

@@ -6,6 +6,8 @@ import pytest
 
 from helpers import LAB_TOPOLOGY, docs_frame, packets_frame
 from tapwire.operators import captures, hosts, routes
+from tapwire.plans import loads
+from tapwire.sources import store
 from test_captures import OPTIONS, eth, ipv4, pcap, tcp
 
 H1, H2 = (10, 0, 0, 1), (10, 0, 0, 2)
@@ -101,3 +103,20 @@ def test_flow_paths_follow_packets_through_the_switches(spark, docs):
             files.setdefault(name, []).append((start + 10 * (hop // 2), bytes(packet)))
     rows = [tuple(r) for r in routes.flow_paths(blobs(spark, files), docs).collect()]
     assert rows == [("r1", "10.0.0.1", "10.0.0.2", 4000, 80, "TCP", 5, 1, 2, "s1>s2>s4", 2, 1)]
+
+
+def test_converted_captures_load_whole_and_once(spark, docs, tmp_path):
+    udp = eth(ipv4(17, (5000).to_bytes(2, "big") + (53).to_bytes(2, "big") + (12).to_bytes(2, "big") + bytes(6), H1, H2))
+    frames = [data(1), udp, eth(ipv4(1, bytes(8), H1, H2)), eth(bytes(50), 0x88CC)]
+    files = blobs(spark, {"s1-eth1_in": [(i * 1_234_567, f) for i, f in enumerate(frames)], "s1-eth2_out": [(5, data(1))], "s1-eth3_in": []})
+    files = files.union(spark.createDataFrame([("r1/s2-eth1_in.pcap", WHEN, 4, b"junk")], BLOBS))
+    lines = spark.createDataFrame([("r1/s1-eth2_out.pcap.txt", WHEN, 1, "a dump made before")], LINES)
+    out = str(tmp_path)
+    for _ in range(2):
+        loads.convert_and_load(spark, files, lines, docs, out)
+        rows = store.read_packets(spark, f"{out}/packets").orderBy("packet_number").collect()
+        assert [(r.packet_number, r.timestamp_seconds, r.src_ip, r.protocol, r.total_length, r.src_l4_port, r.dst_port_id) for r in rows] == [
+            (1, 0.0, "10.0.0.1", "TCP", len(frames[0]), 4000, 1), (2, 1.234567, "10.0.0.1", "UDP", len(frames[1]), 5000, 1),
+            (3, 2.469134, "10.0.0.1", "ICMP", len(frames[2]), None, 1), (4, 3.703701, "-", "-", len(frames[3]), None, 1)]
+        assert {r.source_file for r in rows} == {"r1/s1-eth1_in.pcap.txt"}
+        assert [(r.source_file, r.reason) for r in store.read_versions(spark, f"{out}/rejects").collect()] == [("r1/s2-eth1_in.pcap", "bad_magic")]
