@@ -1,15 +1,17 @@
 """Score texts with a class-based bigram model in the manner of Brown et al.
 
 A token's probability is that of its class after the previous token's class,
-times that of the word within its class. Exchange clustering finds the classes:
-each unit moves to the class that raises the likelihood of the training bigrams
-most, until few move. A unit is a word that makes up at least ``1 /
-FREQUENT_PARTS`` of the tokens, or all rarer words with the same ending; so the
-clustering has a bounded size while every word has a class and its own count.
-
-Word counts grow with the corpus and are never gathered. To score, documents
-are dealt into blocks of a few megabytes, and each block receives the counts of
-just its own words.
+times that of the word within its class. Clustering finds the classes in two
+steps. First, exchange clustering of units: each unit moves to the class that
+raises the likelihood of the training bigrams most, until few move. A unit is a
+word that makes up at least ``1 / FREQUENT_PARTS`` of the tokens, or all rarer
+words with the same ending. From there on every word moves on its own, in
+parallel rounds: each goes to the class that suits its neighbours' classes
+best, until a round no longer raises the likelihood.
+
+Words, their counts and their classes grow with the corpus and are never
+gathered. Documents are dealt into blocks of a few megabytes, and each block
+receives the classes and counts of just its own words.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ FREQUENT_PARTS = 5_000
 ENDINGS = 256
 CLASSES = 40
 ROUNDS = 12
+#: Parallel rounds end when one raises the log-likelihood of a token by less than this.
+LEAST_RISE = 0.002
+#: Rows of neighbour counts that one task takes at once.
+PART_ROWS = 1 << 17
 BLOCK_BYTES = 16 << 20
 #: Pairs of class counts that stand for the overall class frequencies in sparse transitions.
 TRANSITION_PRIOR = 50.0
@@ -142,57 +148,156 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = RO
     return class_of
 
 
+def _dealt(documents: DataFrame) -> DataFrame:
+    """The documents (doc_id, text) with the block of each."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    return documents.select("doc_id", "text", block).repartition("block")
+
+
+def _indexed(texts: pa.Table) -> pa.Table:
+    """The distinct words of a block, and its tokens as places among them."""
+    names = np.concatenate([tokens(text)[0] for chunk in texts["text"].chunks for _, text in text_slices(chunk)])
+    words, places = np.unique(names, return_inverse=True)
+    return pa.table({"block": texts["block"][:1], "words": pa.array([words.view(np.int64)], pa.list_(pa.int64())), "places": pa.array([places.astype(np.int32)], pa.list_(pa.int32()))})
+
+
+def _count_neighbours(block: pa.Table, known: pa.Table) -> pa.Table:
+    """How often each class follows (key from 0) and precedes (key from CLASSES) each word of a block."""
+    order = np.argsort(np.asarray(known["at"]))
+    words, class_of = np.asarray(known["word"])[order], np.asarray(known["class"], np.int64)[order]
+    places = np.asarray(block["places"].combine_chunks().flatten(), np.int64)
+    classes = class_of[places]
+    first = places * (2 * CLASSES)
+    keys, counts = np.unique(np.concatenate((first + np.roll(classes, -1), first + CLASSES + np.roll(classes, 1))), return_counts=True)
+    at = keys // (2 * CLASSES)
+    return pa.table({"word": words[at], "class": class_of[at].astype(np.int32), "key": (keys % (2 * CLASSES)).astype(np.int32), "n": counts})
+
+
+def best_classes(table: np.ndarray, word: np.ndarray, key: np.ndarray, n: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """The class that raises the likelihood most for each word, if all others stay.
+
+    ``table`` counts how often class j follows class i; word (from 0, rising),
+    key and n are neighbour counts, and old is the present class of each word.
+    """
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    cells = np.concatenate((table.T, table))[key]
+    cells[np.arange(len(key)), old[word]] -= n
+    gains = np.add.reduceat(_gain(cells, n[:, None]), first)
+    total = np.add.reduceat(np.where(key < CLASSES, n, 0), first)
+    sizes = np.tile(table.sum(axis=1), (len(old), 1))
+    sizes[np.arange(len(old)), old] -= total
+    gains -= 2 * _gain(sizes, total[:, None])
+    # An empty class would draw words of all kinds at once, as they move in parallel.
+    gains[:, table.sum(axis=1) == 0] = -np.inf
+    best = gains.argmax(axis=1)
+    every = np.arange(len(old))
+    return np.where(gains[every, best] > gains[every, old] + 1e-6, best, old)
+
+
+def _move_words(table: np.ndarray):
+    def moved(found: pa.Table) -> pa.Table:
+        words, first, at = np.unique(np.asarray(found["word"]), return_index=True, return_inverse=True)
+        pairs, to = np.unique(at * (2 * CLASSES) + np.asarray(found["key"]), return_inverse=True)
+        counts = np.bincount(to, np.asarray(found["n"]))
+        new = best_classes(table, pairs // (2 * CLASSES), pairs % (2 * CLASSES), counts, np.asarray(found["class"])[first])
+        return pa.table({"word": words, "class": new.astype(np.int32)})
+
+    return moved
+
+
+def log_likelihood(table: np.ndarray) -> float:
+    """What the classes add to the log-likelihood of the training tokens."""
+    each = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    return each(table) - each(table.sum(axis=0)) - each(table.sum(axis=1))
+
+
+def cluster_words(training: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Move every word from its class in ``classes`` (word, class) to better ones; also return how often class j follows class i."""
+    blocks = write_and_read(_dealt(training).groupBy("block").applyInArrow(_indexed, "block long, words array<long>, places array<int>"), "indexed-texts")
+    members = blocks.select("block", F.posexplode("words").alias("at", "word"))
+    best = None
+    while True:
+        known = members.join(classes, "word").select(F.col("block").alias("own"), "at", "word", "class")
+        found = write_and_read(blocks.select("block", "places").groupBy("block").cogroup(known.groupBy("own")).applyInArrow(
+            _count_neighbours, "word long, class int, key int, n long"), "neighbour-classes")
+        table, rows = np.zeros((CLASSES, CLASSES)), 0
+        for own, key, n, part in found.groupBy("class", "key").agg(F.sum("n"), F.count("*")).collect():
+            rows += part
+            if key < CLASSES:
+                table[own, key] = n
+        likelihood = log_likelihood(table)
+        if best is None or likelihood > best[0]:
+            rise, best = likelihood - best[0] if best else np.inf, (likelihood, classes, table)
+        else:
+            rise = 0
+        if rise <= LEAST_RISE * table.sum() or not rows:
+            return best[1:]
+        part = F.pmod(F.xxhash64("word"), F.lit(rows // PART_ROWS + 1)).alias("part")
+        classes = write_and_read(found.groupBy(part).applyInArrow(_move_words(table), "word long, class int"), "word-classes")
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """units and their classes; log10 of the transitions; tokens and distinct words per class and in all."""
+    """log10 of the transitions; tokens and distinct words per class and in all; the classes of text ends and, by ending, of unknown words."""
 
-    units: Units
-    class_of: np.ndarray
     transitions: np.ndarray
     class_tokens: np.ndarray
     class_words: np.ndarray
     tokens: int
     words: int
+    end_class: int
+    unknown: np.ndarray
 
-    def score(self, text: TextSlice, words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        """Per text: tokens, known tokens, unigram score and model score, given the counts of its words in order of their names."""
+    def score(self, text: TextSlice, words: np.ndarray, counts: np.ndarray, class_of: np.ndarray) -> list[np.ndarray]:
+        """Per text: tokens, known tokens, unigram score and model score, given counts and classes of its words in order of their names."""
         names, endings, bounds = tokens(text)
-        count = np.zeros(len(names))
+        count, classes = np.zeros(len(names)), self.unknown[endings]
         if len(words):
             at = np.minimum(np.searchsorted(words, names), len(words) - 1)
-            count = np.where(words[at] == names, counts[at], 0)
-        classes = self.class_of[self.units.of(names, endings)]
+            count, classes = np.where(words[at] == names, counts[at], 0), np.where(words[at] == names, class_of[at], classes)
         before = np.concatenate(([0], classes[:-1]))
-        before[bounds[:-1]] = self.class_of[self.units.of(np.array([END]), np.array([0]))[0]]
+        before[bounds[:-1]] = self.end_class
         base = np.log10((count + 1) / (self.tokens + self.words + 1))
         within = np.log10((count + 1) / (self.class_tokens + self.class_words + 1)[classes])
         each = lambda values: np.add.reduceat(values, bounds[:-1])
         return [np.diff(bounds), each((count > 0).astype(np.int64)), each(base), each(self.transitions[before, classes] + within)]
 
 
+def _first_classes(units: Units, class_of: np.ndarray):
+    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = class_of[units.of(np.asarray(batch["word"], np.int64).view(np.uint64), np.asarray(batch["ending"]))]
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(own.astype(np.int32))], names=["word", "class"])
+
+    return classes
+
+
 def train(training: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Fit the model on all texts of ``training``; also return the table of word counts (word, ending, n)."""
+    """Fit the model on all texts of ``training`` (doc_id, text); also return the table of words (word, ending, n, class)."""
     texts = training.select("text")
     counts = write_and_read(texts.mapInArrow(_count_words, "word long, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("n") * FREQUENT_PARTS >= total
-    frequent = counts.where(is_frequent).toArrow()
-    order = np.argsort(np.asarray(frequent["word"], np.int64).view(np.uint64))
-    units = Units(np.asarray(frequent["word"], np.int64).view(np.uint64)[order])
-    unit_tokens, unit_words = np.zeros(len(units)), np.zeros(len(units))
-    unit_tokens[: len(order)], unit_words[: len(order)] = np.asarray(frequent["n"])[order], 1
-    for ending, n, words in counts.where(~is_frequent).groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        unit_tokens[len(order) + ending], unit_words[len(order) + ending] = n, words
-
+    frequent = np.asarray(counts.where(F.col("n") * FREQUENT_PARTS >= total).select("word").toArrow()["word"], np.int64)
+    units = Units(np.sort(frequent.view(np.uint64)))
     found = texts.mapInArrow(_count_pairs(units), "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros((len(units), len(units)))
     pairs[np.asarray(found["before"]), np.asarray(found["after"])] = np.asarray(found["n"])
-    class_of = exchange_classes(pairs)
-    member = np.eye(CLASSES)[class_of]
-    table, class_tokens = member.T @ pairs @ member, member.T @ unit_tokens
+    first = counts.select("word", "ending").mapInArrow(_first_classes(units, exchange_classes(pairs)), "word long, class int")
+
+    classes, table = cluster_words(training, first)
+    words = write_and_read(counts.join(classes, "word").select("word", "ending", "n", "class"), "classed-words")
+    class_tokens, of_ending = np.zeros(CLASSES), np.zeros((ENDINGS, CLASSES))
+    for own, ending, n, several in words.groupBy("class", "ending").agg(F.sum("n"), F.count("*")).collect():
+        class_tokens[own] += n
+        of_ending[ending, own] = several
+    class_words = of_ending.sum(axis=0)
+    # An unknown word takes the class of most words with its ending.
+    unknown = np.where(of_ending.any(axis=1), of_ending.argmax(axis=1), class_words.argmax())
+    end = words.where(F.col("word") == int(END)).select("class").first()
     likely = (class_tokens + 1) / (class_tokens + 1).sum()
     transitions = (table + TRANSITION_PRIOR * likely) / (table.sum(axis=1, keepdims=True) + TRANSITION_PRIOR)
-    return ClassModel(units, class_of, np.log10(transitions), class_tokens, member.T @ unit_words, total, distinct), counts
+    return ClassModel(np.log10(transitions), class_tokens, class_words, total, distinct, end[0] if end else 0, unknown), words
 
 
 def _wanted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,18 +311,16 @@ def _wanted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), blocks[order[start]])), pa.array(names.view(np.int64))], names=["block", "word"])
 
 
-def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+def score_texts(documents: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
     """Score every text: doc_id, n_tokens, n_known, base_score, score; a null text has only its end."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
-    dealt = documents.select("doc_id", "text", block).repartition("block")
-    answers = dealt.mapInArrow(_wanted_words, "block long, word long").join(counts.select("word", "n"), "word").select("block", "word", "n")
+    dealt = _dealt(documents)
+    answers = dealt.mapInArrow(_wanted_words, "block long, word long").join(words.select("word", "n", "class"), "word").select("block", "word", "n", "class")
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
         words = np.asarray(known["word"], np.int64).view(np.uint64)
         order = np.argsort(words)
-        words, numbers = words[order], np.asarray(known["n"])[order]
-        parts = [model.score(text, words, numbers) for chunk in texts["text"].chunks for _, text in text_slices(chunk)]
+        words, numbers, classes = words[order], np.asarray(known["n"])[order], np.asarray(known["class"])[order]
+        parts = [model.score(text, words, numbers, classes) for chunk in texts["text"].chunks for _, text in text_slices(chunk)]
         columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0)] * 4
         return pa.table([texts["doc_id"], *map(pa.array, columns)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"]).cast(
             pa.schema([("doc_id", texts["doc_id"].type), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]))
@@ -229,8 +332,8 @@ def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> D
 def score_report(documents: DataFrame) -> DataFrame:
     """Train on six sevenths of the documents and score all of them, one row each."""
     held_out = F.coalesce(is_held_out(7, 2), F.lit(False))
-    model, counts = train(documents.where(~held_out))
-    return score_texts(documents, model, counts).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    model, words = train(documents.where(~held_out))
+    return score_texts(documents, model, words).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

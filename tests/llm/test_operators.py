@@ -8,10 +8,12 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tapwire.llm import (chat_format, class_model, jaccard_join, language_id, license_scan, piece_encoding, quality_rules, source_mix,
                          toxicity, vector_duplicates)
+from tapwire.llm.words import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, score string, root long"
@@ -100,6 +102,23 @@ def test_exchange_ends_where_no_single_move_helps():
     assert likelihood(found) >= max(moved) - 1e-6
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark):
+    pick = random.Random(9)
+    # Words made up for the test, each in under 1/5000 of the tokens; a tenth of the first kind end like the second.
+    kinds = [[f"p{i}{'b' if i % 10 == 0 else 'a'}x" for i in range(6000)], [f"q{i}bx" for i in range(6000)]]
+    rows = [(i, " ".join(f"{('the', 'of')[k]} {pick.choice(kinds[k])}" for k in pick.choices((0, 1), k=400))) for i in range(250)]
+    _, words = class_model.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    classes = {r.word: r["class"] for r in words.collect()}
+
+    def of(names):
+        hashes = [text.word_hashes() for _, text in text_slices(pa.array([" ".join(names)]))]
+        return Counter(classes[w] for w in np.concatenate(hashes).view(np.int64).tolist() if w in classes)
+
+    first, second, misfits = of(kinds[0]), of(kinds[1]), of(kinds[0][::10])
+    assert misfits.total() > 500
+    assert sum(n for k, n in misfits.items() if first[k] > 20 * second[k]) > 0.95 * misfits.total(), (first, second, misfits)
+
+
 def test_encoding_equals_library(documents):
     from sentencepiece import SentencePieceProcessor
     path = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE)
