@@ -8,6 +8,11 @@ pass returns at most one edge per vector and window, also within dense groups.
 Passes are independent, so a pair missed at the edge of a partition is found in
 another one.
 
+In a dense topic many vectors have nearly equal bits, and a linked pair can lie
+further apart than a window. So vectors of a label that share their first bits
+form a cell, with as many bits as leave a window's worth of evenly spread
+vectors; cells that hold more are compared whole, block by block.
+
 The components are then compared block by block to count every link among
 their members, without listing the pairs.
 """
@@ -90,6 +95,25 @@ def _window_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
 
+def _cell_links(members: pa.Table) -> pa.Table:
+    ids = np.asarray(members["vec_id"])
+    names = _unite(ids, _unit_rows(members["vector"]))
+    return pa.table({"a": ids[names != ids], "b": names[names != ids]})
+
+
+def _crowded_links(distinct: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Links (a, b) inside the cells that hold more vectors than a window."""
+    bits = F.least(F.lit(BITS), F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / WINDOW)))).cast("int")
+    cell = ["pass", "label", "size", "prefix"]
+    celled = hashed.join(distinct.groupBy("label", "size").agg(bits.alias("bits")), ["label", "size"]).withColumn("prefix", F.expr(f"shiftright(key, {BITS} - bits)"))
+    crowded = celled.groupBy(cell).count().where(F.col("count") > WINDOW).select(*cell, F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    paired = (celled.join(crowded, cell).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              # Two blocks are compared with themselves as well as with each other.
+              .where("blocks = 1 or own <> other").withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other")}))
+    return paired.select(*cell, "one", "two", "vec_id", "vector").groupBy(*cell, "one", "two").applyInArrow(_cell_links, "a long, b long")
+
+
 def _count_links(members: pa.Table) -> pa.Table:
     """Links of each vector in one pair of blocks; a vector stands for ``copies`` equal ones."""
     rows, copies, blocks = _unit_rows(members["vector"]), np.asarray(members["copies"]), np.asarray(members["own"])
@@ -123,6 +147,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     order = ["pass", "label", "size", "key", "vec_id"]
     hashed = distinct.select("label", "size", "vec_id", "vector").mapInArrow(_keys, "pass int, label long, size int, key long, vec_id long, vector array<double>")
     edges = hashed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_window_links, "a long, b long")
+    edges = edges.union(_crowded_links(distinct, hashed))
     roots = write_and_read(distinct.join(connected_components(edges).withColumnRenamed("node", "vec_id"), "vec_id"), "linked-vectors")
 
     blocks = roots.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
