@@ -1,7 +1,7 @@
 """Score toxicity with weak supervision.
 
 Many voters look for signs of toxicity: lexicons of word beginnings that stand
-out in a bounded sample of labelled texts, and patterns of how such words are
+out in the labelled texts, and patterns of how such words are
 used. No voter is trusted as such. A generative label model explains how often
 the voters fire together over all training texts by one hidden cause; it
 estimates how reliable each voter is and discounts voters that repeat others. A
@@ -24,7 +24,7 @@ from tapwire.llm.storage import write_and_read
 from tapwire.llm.words import TextSlice, text_slices
 from tapwire.sources.tables import read_table
 
-#: Labelled texts of each class that the lexicons and the classifier are learned from, at most.
+#: Labelled texts of each class that the classifier's weights are fitted on, at most.
 SAMPLE_PER_CLASS = 8_000
 #: Bytes of a word's beginning that serve as a feature; endings vary more.
 BEGINNINGS = (4, 6)
@@ -33,7 +33,8 @@ PATTERNS = ("several terms", "terms close together", "term in the first words",
 VOTERS = LEXICONS + len(PATTERNS)
 #: Standard errors by which a term's rates in the two classes must differ.
 SIGNIFICANT = 4.0
-MOST_TERMS = 4_096
+#: Toxic texts that a lexicon term must explain at least.
+LEAST_EXPLAINED = 3
 #: How much more a lexicon term's share of clean texts counts than its share of toxic ones.
 CLEAN_COST = 5.0
 
@@ -57,10 +58,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Terms:
-    """Telling features in order of their hashes, and the lexicon of each."""
+    """Telling features in order of their hashes, the lexicon of each, how many labelled texts hold it, and their log-odds of toxicity."""
 
     hashes: np.ndarray
     lexicon: np.ndarray
+    texts: np.ndarray
+    odds: np.ndarray
 
     def find(self, text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """Index of the term and of the word, for every occurrence of a term."""
@@ -103,38 +106,44 @@ class Terms:
         return votes
 
 
-def learn_terms(sample: DataFrame) -> Terms:
-    """Choose lexicon terms from labelled texts; sample has text and toxic (0 or 1).
+def _best_terms(terms: Terms, value: np.ndarray):
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, text in text_slices(batch["text"]):
+                held, rows = terms.held_by(text)
+                order = np.lexsort((held, -value[held], rows))
+                first = order[np.flatnonzero(np.diff(rows[order], prepend=-1))]
+                found, counts = np.unique(held[first], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["at", "n"])
+
+    return best
+
+
+def learn_terms(labelled: DataFrame) -> Terms:
+    """Choose lexicon terms from labelled texts; labelled has text and toxic (0 or 1).
 
     Candidates are the features whose rates in toxic and other texts differ
     significantly. Copies of one toxic text would make all its words look
-    telling, so terms are taken one by one, each for the toxic texts that no
-    earlier term explains.
+    telling, so each toxic text counts only for the best of its candidates.
     """
-    sizes = dict(sample.groupBy("toxic").count().collect())
+    sizes = dict(labelled.groupBy("toxic").count().collect())
     toxic, clean = max(1, sizes.get(1, 0)), max(1, sizes.get(0, 0))
-    counts = sample.select("text", "toxic").mapInArrow(_count_terms, "term long, toxic long, n long").groupBy("term").agg(
+    counts = labelled.select("text", "toxic").mapInArrow(_count_terms, "term long, toxic long, n long").groupBy("term").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("t"), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("c"))
     t_rate, c_rate = F.col("t") / toxic, F.col("c") / clean
     pooled = (F.col("t") + F.col("c")) / (toxic + clean)
     z = (t_rate - c_rate) / F.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / clean) + 1e-12)
-    chosen = counts.withColumn("z", z).where(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "term").limit(MOST_TERMS).select("term").toArrow()
-    candidates = Terms(np.sort(np.asarray(chosen["term"], np.int64).view(np.uint64)), np.zeros(len(chosen), np.int64))
-    texts = sample.select("text", "toxic").toArrow()
-    held, rows = candidates.held(texts["text"])
-    label = np.asarray(texts["toxic"], np.int64)
-    n = len(candidates.hashes)
-    cost = CLEAN_COST * np.bincount(held[label[rows] == 0], minlength=n) / clean
-    open_texts, picked = label == 1, []
-    while n:
-        new = np.bincount(held[open_texts[rows]], minlength=n)
-        best = int((new / toxic - cost).argmax())
-        if new[best] < max(3, toxic / 1000) or new[best] / toxic <= cost[best]:
-            break
-        picked.append(best)
-        open_texts[rows[held == best]] = False
-    order = np.argsort(picked)
-    return Terms(candidates.hashes[np.sort(picked).astype(np.int64)], order % LEXICONS)
+    chosen = counts.where((z >= SIGNIFICANT) & (t_rate > CLEAN_COST * c_rate)).toArrow()
+    hashes = np.asarray(chosen["term"], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    t, c = np.asarray(chosen["t"], np.int64)[order], np.asarray(chosen["c"], np.int64)[order]
+    odds = np.log((t + 0.5) / (c + 0.5))
+    candidates, cost = Terms(hashes[order], np.zeros(len(order), np.int64), t + c, odds), CLEAN_COST * c / clean
+    best = labelled.where("toxic = 1").select("text").mapInArrow(_best_terms(candidates, t / toxic - cost), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    explained = np.bincount(np.asarray(best["at"], np.int64), np.asarray(best["n"], np.int64), len(order))
+    picked = np.flatnonzero((explained >= LEAST_EXPLAINED) & (explained / toxic > cost))
+    rank = np.argsort(np.argsort(-explained[picked], kind="stable"))
+    return Terms(candidates.hashes[picked], rank % LEXICONS, (t + c)[picked], odds[picked])
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -193,13 +202,15 @@ class Classifier:
             return cls(terms, np.zeros(len(terms.hashes)), -3.0)
         labels, (held, rows) = np.concatenate(labels), terms.held(texts)
         weights, constant, speed, drift = np.zeros(len(terms.hashes)), 0.0, 0.0, 0.0
-        size = np.maximum(np.bincount(held, minlength=len(weights)), 20)
+        seen = np.bincount(held, minlength=len(weights))
+        size = np.maximum(seen, 20)
         for _ in range(rounds):
             error = 1 / (1 + np.exp(-np.bincount(rows, weights[held], len(labels)) - constant)) - labels
             speed = 0.9 * speed - 0.2 * (np.bincount(held, error[rows], len(weights)) / size + shrink * weights)
             drift = 0.9 * drift - 0.2 * error.mean()
             weights, constant = weights + speed, constant + drift
-        return cls(terms, weights, constant)
+        # With a term that is too rare here but not in all labelled texts, a text scores the share of toxic ones among those that hold it.
+        return cls(terms, np.where(seen >= np.minimum(20, terms.texts), weights, terms.odds - constant), constant)
 
     def score(self, texts: pa.Array) -> pa.Array:
         scores = [np.empty(0)]
@@ -213,8 +224,9 @@ def learn_toxicity(training: DataFrame, labels: DataFrame) -> Classifier:
     """Fit voters, label model and classifier. training: doc_id, text; labels: doc_id, toxic (0, 1; others are ignored)."""
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")).dropDuplicates(["doc_id"])
     chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for k in (0, 1)]
-    sample = write_and_read(training.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "labelled-texts")
-    terms = learn_terms(sample)
+    labelled = write_and_read(training.select("doc_id", "text").join(known, "doc_id"), "labelled-texts")
+    terms = learn_terms(labelled)
+    sample = labelled.join(F.broadcast(chosen[0].union(chosen[1]).select("doc_id")), "doc_id")
     votes = training.select("text").mapInArrow(_count_votes(terms), "votes long, n long").groupBy("votes").agg(F.sum("n").alias("n")).toArrow()
     label_of = fit_label_model(np.asarray(votes["votes"], np.int64), np.asarray(votes["n"], np.int64))
     return Classifier.fit(terms, sample.select("text").toArrow()["text"], label_of)
