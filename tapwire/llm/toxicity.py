@@ -16,9 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
+from tapwire.llm.id_filter import may_hold, name_filter
 from tapwire.llm.language_id import is_held_out
 from tapwire.llm.storage import write_and_read
 from tapwire.llm.words import TextSlice, text_slices
@@ -58,12 +61,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Terms:
-    """Telling features in order of their hashes, the lexicon of each, how many labelled texts hold it, and their log-odds of toxicity."""
+    """Telling features in order of their hashes, the lexicon of each, and how many labelled texts hold it."""
 
     hashes: np.ndarray
     lexicon: np.ndarray
     texts: np.ndarray
-    odds: np.ndarray
 
     def find(self, text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """Index of the term and of the word, for every occurrence of a term."""
@@ -80,16 +82,6 @@ class Terms:
         pairs = np.unique(text.word_rows[word] * max(1, len(self.hashes)) + term)
         return pairs % max(1, len(self.hashes)), pairs // max(1, len(self.hashes))
 
-    def held(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The same for a whole column."""
-        found, before = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
-        for chunk in texts.chunks:
-            for first, text in text_slices(chunk):
-                term, row = self.held_by(text)
-                found.append((term, row + before + first))
-            before += len(chunk)
-        return tuple(np.concatenate(part) for part in zip(*found))
-
     def votes(self, text: TextSlice) -> np.ndarray:
         """Per text, a bit for each voter that fires."""
         term, word = self.find(text)
@@ -137,18 +129,19 @@ def learn_terms(labelled: DataFrame) -> Terms:
     hashes = np.asarray(chosen["term"], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     t, c = np.asarray(chosen["t"], np.int64)[order], np.asarray(chosen["c"], np.int64)[order]
-    odds = np.log((t + 0.5) / (c + 0.5))
-    candidates, cost = Terms(hashes[order], np.zeros(len(order), np.int64), t + c, odds), CLEAN_COST * c / clean
+    candidates, cost = Terms(hashes[order], np.zeros(len(order), np.int64), t + c), CLEAN_COST * c / clean
     best = labelled.where("toxic = 1").select("text").mapInArrow(_best_terms(candidates, t / toxic - cost), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     explained = np.bincount(np.asarray(best["at"], np.int64), np.asarray(best["n"], np.int64), len(order))
     picked = np.flatnonzero((explained >= LEAST_EXPLAINED) & (explained / toxic > cost))
     rank = np.argsort(np.argsort(-explained[picked], kind="stable"))
-    return Terms(candidates.hashes[picked], rank % LEXICONS, (t + c)[picked], odds[picked])
+    return Terms(candidates.hashes[picked], rank % LEXICONS, (t + c)[picked])
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of toxicity for every possible set of votes, from how often each set occurs.
 
+    counts has a row for texts labelled clean, one for those labelled toxic, and one for all others.
+
     Expectation maximisation estimates each voter's firing rate with and
     without the hidden cause. Correlations that the cause leaves unexplained
     then lower the weight of the voters that share them.
@@ -163,7 +156,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
         return np.log(prior / (1 - prior)) + each @ weights
 
     for at in range(rounds):
-        mass = np.stack([counts * (1 - posterior), counts * posterior])
+        mass = counts[:2] + counts[2] * np.stack([1 - posterior, posterior])
         prior = np.clip(mass[1].sum() / max(1, counts.sum()), 1e-4, 0.5)
         rates = np.clip((mass @ fired + 0.1) / (mass.sum(axis=1, keepdims=True) + 1), 1e-5, 1 - 1e-5)
         if at == rounds // 2:
@@ -178,14 +171,23 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
 def _count_votes(terms: Terms):
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = np.zeros(1 << VOTERS, np.int64)
-            for _, text in text_slices(batch["text"]):
-                total += np.bincount(terms.votes(text), minlength=1 << VOTERS)
-            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["votes", "n"])
+            toxic, total = np.asarray(batch["toxic"], np.int64), np.zeros(3 << VOTERS, np.int64)
+            for first, text in text_slices(batch["text"]):
+                total += np.bincount(terms.votes(text) + (toxic[first : first + text.n_rows] << VOTERS), minlength=len(total))
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(at >> VOTERS), pa.array(at & (1 << VOTERS) - 1), pa.array(total[at])], names=["toxic", "votes", "n"])
 
     return votes
 
 
+def _vote_counts(terms: Terms, texts: DataFrame) -> np.ndarray:
+    """How often each set of votes occurs (columns), by the texts' ``toxic`` from 0 to 2 (rows)."""
+    counts = np.zeros((3, 1 << VOTERS), np.int64)
+    for toxic, votes, n in texts.select("text", "toxic").mapInArrow(_count_votes(terms), "toxic long, votes long, n long").groupBy("toxic", "votes").agg(F.sum("n")).collect():
+        counts[toxic, votes] = n
+    return counts
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A weight for each term that a text holds, and a constant."""
@@ -195,22 +197,24 @@ class Classifier:
     constant: float
 
     @classmethod
-    def fit(cls, terms: Terms, texts: pa.ChunkedArray, label_of: np.ndarray, rounds: int = 300, shrink: float = 1e-4) -> Classifier:
-        """Logistic regression on posterior labels by gradient descent with momentum."""
-        labels = [label_of[terms.votes(text)] for chunk in texts.chunks for _, text in text_slices(chunk)]
-        if not labels:
-            return cls(terms, np.zeros(len(terms.hashes)), -3.0)
-        labels, (held, rows) = np.concatenate(labels), terms.held(texts)
-        weights, constant, speed, drift = np.zeros(len(terms.hashes)), 0.0, 0.0, 0.0
-        seen = np.bincount(held, minlength=len(weights))
+    def fit(cls, terms: Terms, labels: np.ndarray, held: np.ndarray, rows: np.ndarray, odds: np.ndarray, rounds: int = 300, shrink: float = 1e-4) -> Classifier:
+        """Logistic regression by gradient descent with momentum.
+
+        labels: posterior labels of sample texts; held and rows: the terms they
+        hold. odds: log-odds of the posterior labels of all texts with a term.
+        """
+        weights, constant, speed, drift = np.zeros(len(terms.hashes)), -3.0, 0.0, 0.0
+        if not len(labels):
+            return cls(terms, weights, constant)
+        constant, seen = 0.0, np.bincount(held, minlength=len(weights))
         size = np.maximum(seen, 20)
         for _ in range(rounds):
             error = 1 / (1 + np.exp(-np.bincount(rows, weights[held], len(labels)) - constant)) - labels
             speed = 0.9 * speed - 0.2 * (np.bincount(held, error[rows], len(weights)) / size + shrink * weights)
             drift = 0.9 * drift - 0.2 * error.mean()
             weights, constant = weights + speed, constant + drift
-        # With a term that is too rare here but not in all labelled texts, a text scores the share of toxic ones among those that hold it.
-        return cls(terms, np.where(seen >= np.minimum(20, terms.texts), weights, terms.odds - constant), constant)
+        # The sample says little about a term that few of its texts hold. A text with such a term scores what all texts with it do on average.
+        return cls(terms, np.where(seen >= np.minimum(20, terms.texts), weights, odds - constant), constant)
 
     def score(self, texts: pa.Array) -> pa.Array:
         scores = [np.empty(0)]
@@ -220,16 +224,66 @@ class Classifier:
         return pa.array(np.concatenate(scores))
 
 
+def _votes_and_terms(terms: Terms):
+    """Votes of each text and the terms that it holds."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, text in text_slices(batch["text"]):
+                held, rows = terms.held_by(text)
+                ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=text.n_rows))))
+                yield pa.RecordBatch.from_arrays([pa.array(terms.votes(text)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(held))], names=["votes", "terms"])
+
+    return found
+
+
+def _posterior_sums(terms: Terms, label_of: np.ndarray):
+    """Per term, the texts that hold it and the sum of their posterior labels."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, len(terms.hashes)))
+        for batch in batches:
+            for _, text in text_slices(batch["text"]):
+                held, rows = terms.held_by(text)
+                total += np.stack([np.bincount(held, minlength=total.shape[1]), np.bincount(held, label_of[terms.votes(text)][rows], total.shape[1])])
+        at = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0, at]), pa.array(total[1, at])], names=["at", "n", "toxic"])
+
+    return sums
+
+
+def _labelled_texts(training: DataFrame, known: DataFrame) -> DataFrame:
+    """The texts with a label. A bit table of the labelled ids keeps most others from being moved."""
+    table = name_filter(known.select(F.xxhash64("doc_id").alias("name")))
+
+    @F.arrow_udf(BooleanType())
+    def possible(names: pa.Array) -> pa.Array:
+        return pa.array(may_hold(table, np.asarray(names, np.int64)))
+
+    return training.select("doc_id", "text").where(possible(F.xxhash64("doc_id"))).join(known.hint("merge"), "doc_id")
+
+
 def learn_toxicity(training: DataFrame, labels: DataFrame) -> Classifier:
-    """Fit voters, label model and classifier. training: doc_id, text; labels: doc_id, toxic (0, 1; others are ignored)."""
-    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")).dropDuplicates(["doc_id"])
+    """Fit voters, label model and classifier. training: doc_id, text; labels: doc_id, toxic (0, 1; others are ignored).
+
+    A document with several labels is toxic if one says so. Repeated rows count each.
+    """
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for k in (0, 1)]
-    labelled = write_and_read(training.select("doc_id", "text").join(known, "doc_id"), "labelled-texts")
+    labelled = write_and_read(_labelled_texts(training, known), "labelled-texts")
     terms = learn_terms(labelled)
-    sample = labelled.join(F.broadcast(chosen[0].union(chosen[1]).select("doc_id")), "doc_id")
-    votes = training.select("text").mapInArrow(_count_votes(terms), "votes long, n long").groupBy("votes").agg(F.sum("n").alias("n")).toArrow()
-    label_of = fit_label_model(np.asarray(votes["votes"], np.int64), np.asarray(votes["n"], np.int64))
-    return Classifier.fit(terms, sample.select("text").toArrow()["text"], label_of)
+    texts = training.select("text")
+    votes = _vote_counts(terms, labelled) + _vote_counts(terms, texts.withColumn("toxic", F.lit(2).cast("long")))
+    votes[2] -= votes[0] + votes[1]
+    patterns = np.flatnonzero(votes.any(axis=0))
+    label_of = fit_label_model(patterns, votes[:, patterns])
+    odds = np.zeros(len(terms.hashes))
+    for at, n, toxic in texts.mapInArrow(_posterior_sums(terms, label_of), "at long, n double, toxic double").groupBy("at").agg(F.sum("n"), F.sum("toxic")).collect():
+        odds[at] = np.log((toxic + 0.5) / (n - toxic + 0.5))
+    sample = labelled.join(F.broadcast(chosen[0].union(chosen[1]).select("doc_id")), "doc_id").select("text").mapInArrow(_votes_and_terms(terms), "votes long, terms array<long>").toArrow()
+    held = sample["terms"].combine_chunks()
+    rows = np.repeat(np.arange(len(held)), np.asarray(pc.list_value_length(held)))
+    return Classifier.fit(terms, label_of[np.asarray(sample["votes"], np.int64)], np.asarray(held.flatten(), np.int64), rows, odds)
 
 
 def toxicity(text: Column, classifier: Classifier) -> Column:
