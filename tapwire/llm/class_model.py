@@ -21,11 +21,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwire.llm.language_id import is_held_out
-from tapwire.llm.storage import write_and_read
+from tapwire.llm.storage import discard, write_and_read
 from tapwire.llm.words import TextSlice, text_slices
 from tapwire.sources.tables import read_table
 
@@ -35,8 +36,12 @@ CLASSES = 40
 ROUNDS = 12
 #: Parallel rounds end when one raises the log-likelihood of a token by less than this.
 LEAST_RISE = 0.002
-#: Rows of neighbour counts that one task takes at once.
-PART_ROWS = 1 << 17
+#: Words that a range has on average, counted in each block.
+RANGE_WORDS = 1 << 17
+#: Rows of neighbour counts that are compared with all classes at once.
+SLICE_ROWS = 1 << 14
+#: Counts below this share their gains.
+USUAL_COUNTS = 64
 BLOCK_BYTES = 16 << 20
 #: Pairs of class counts that stand for the overall class frequencies in sparse transitions.
 TRANSITION_PRIOR = 50.0
@@ -155,23 +160,64 @@ def _dealt(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", block).repartition("block")
 
 
-def _indexed(texts: pa.Table) -> pa.Table:
-    """The distinct words of a block, and its tokens as places among them."""
-    names = np.concatenate([tokens(text)[0] for chunk in texts["text"].chunks for _, text in text_slices(chunk)])
-    words, places = np.unique(names, return_inverse=True)
-    return pa.table({"block": texts["block"][:1], "words": pa.array([words.view(np.int64)], pa.list_(pa.int64())), "places": pa.array([places.astype(np.int32)], pa.list_(pa.int32()))})
+def _indexed(units: Units, class_of: np.ndarray):
+    """The distinct words of a block in order, the class of each one's unit, and the block's tokens as places among the words."""
 
+    def indexed(texts: pa.Table) -> pa.Table:
+        parts = []
+        for chunk in texts["text"].chunks:
+            for _, text in text_slices(chunk):
+                names, endings, _ = tokens(text)
+                own, first, at = np.unique(names, return_index=True, return_inverse=True)
+                parts.append((own, class_of[units.of(own, endings[first])].astype(np.uint8), at.astype(np.int32)))
+        words, first = np.unique(np.concatenate([p[0] for p in parts]), return_index=True)
+        classes = np.concatenate([p[1] for p in parts])[first]
+        places = np.concatenate([np.searchsorted(words, own).astype(np.int32)[at] for own, _, at in parts])
+        return pa.table({"block": texts["block"][:1], "held": [len(words)]} | {name: pa.array([_packed(values)]) for name, values in (("words", words), ("classes", classes), ("places", places))})
+
+    return indexed
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes; all first bytes stand before all second ones, and so on, as they are more alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(column: pa.ChunkedArray | pa.Array, kind: type) -> list[np.ndarray]:
+    """The numbers of each row."""
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(zstandard.decompress(x.as_buffer()), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column]
+
+
+#: Neighbour counts of a block's words in one range of words: for each word how many entries it has, and for each entry its key and how often.
+COUNTED = "range long, block long, words binary, classes binary, entries binary, key binary, n binary, table array<long>"
+
+
+def _count_neighbours(ranges: int):
+    """Count which classes follow (key from 0) and precede (key from CLASSES) each word of a block, for every range of words.
+
+    One more row has how often class j follows class i.
+    """
 
-def _count_neighbours(block: pa.Table, known: pa.Table) -> pa.Table:
-    """How often each class follows (key from 0) and precedes (key from CLASSES) each word of a block."""
-    order = np.argsort(np.asarray(known["at"]))
-    words, class_of = np.asarray(known["word"])[order], np.asarray(known["class"], np.int64)[order]
-    places = np.asarray(block["places"].combine_chunks().flatten(), np.int64)
-    classes = class_of[places]
-    first = places * (2 * CLASSES)
-    keys, counts = np.unique(np.concatenate((first + np.roll(classes, -1), first + CLASSES + np.roll(classes, 1))), return_counts=True)
-    at = keys // (2 * CLASSES)
-    return pa.table({"word": words[at], "class": class_of[at].astype(np.int32), "key": (keys % (2 * CLASSES)).astype(np.int32), "n": counts})
+    def counted(block: pa.Table, known: pa.Table) -> pa.Table:
+        classes = np.concatenate(_unpacked(known.sort_by("range")["classes"], np.uint8))
+        (words,), (places,) = _unpacked(block["words"], np.uint64), _unpacked(block["places"], np.int32)
+        own = classes[places]
+        table = np.bincount(own * np.int64(CLASSES) + np.roll(own, -1), minlength=CLASSES * CLASSES)
+        cells = places.astype(np.uint32 if len(words) * 2 * CLASSES < 1 << 32 else np.uint64) * (2 * CLASSES)
+        cells, counts = np.unique(np.concatenate((cells + np.roll(own, -1), cells + CLASSES + np.roll(own, 1))), return_counts=True)
+        at, key = np.divmod(cells, 2 * CLASSES)
+        edges = np.searchsorted(words, np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1))
+        entries = np.bincount(at.astype(np.int64), minlength=len(words)).astype(np.uint8)
+        rows = [{"range": -1, "table": table.tolist()}]
+        for k, (start, end) in enumerate(zip([0, *edges], [*edges, len(words)])):
+            part = slice(*np.searchsorted(at, [start, end]))
+            rows.append({"range": k, "words": _packed(words[start:end]), "classes": _packed(classes[start:end]), "entries": _packed(entries[start:end]),
+                         "key": _packed(key[part].astype(np.uint8)), "n": _packed(counts[part].astype(np.int32))})
+        kinds = [(f, {"range": pa.int64(), "block": pa.int64(), "table": pa.list_(pa.int64())}.get(f, pa.binary())) for f in (c.split()[0] for c in COUNTED.split(", "))]
+        return pa.Table.from_pylist([row | {"block": block["block"][0].as_py()} for row in rows], pa.schema(kinds))
+
+    return counted
 
 
 def best_classes(table: np.ndarray, word: np.ndarray, key: np.ndarray, n: np.ndarray, old: np.ndarray) -> np.ndarray:
@@ -180,28 +226,46 @@ def best_classes(table: np.ndarray, word: np.ndarray, key: np.ndarray, n: np.nda
     ``table`` counts how often class j follows class i; word (from 0, rising),
     key and n are neighbour counts, and old is the present class of each word.
     """
+    beside, sizes = np.concatenate((table.T, table)), table.sum(axis=1)
+    # Most counts are small, and their gains are the same for all words.
+    usual = _gain(beside, np.arange(USUAL_COUNTS)[:, None, None])
     first = np.flatnonzero(np.diff(word, prepend=-1))
-    cells = np.concatenate((table.T, table))[key]
-    cells[np.arange(len(key)), old[word]] -= n
-    gains = np.add.reduceat(_gain(cells, n[:, None]), first)
-    total = np.add.reduceat(np.where(key < CLASSES, n, 0), first)
-    sizes = np.tile(table.sum(axis=1), (len(old), 1))
-    sizes[np.arange(len(old)), old] -= total
-    gains -= 2 * _gain(sizes, total[:, None])
-    # An empty class would draw words of all kinds at once, as they move in parallel.
-    gains[:, table.sum(axis=1) == 0] = -np.inf
-    best = gains.argmax(axis=1)
-    every = np.arange(len(old))
-    return np.where(gains[every, best] > gains[every, old] + 1e-6, best, old)
+    best = np.empty(len(old), np.int64)
+    start = 0
+    while start < len(old):
+        stop = max(start + 1, int(np.searchsorted(first, first[start] + SLICE_ROWS)))
+        rows = slice(first[start], first[stop] if stop < len(old) else len(word))
+        keys, counts, own, starts = key[rows], n[rows], old[start:stop], first[start:stop] - first[start]
+        each = usual[np.minimum(counts, USUAL_COUNTS - 1), keys]
+        rare = counts >= USUAL_COUNTS
+        each[rare] = _gain(beside[keys[rare]], counts[rare, None])
+        at = own[word[rows] - start]
+        each[np.arange(len(keys)), at] = _gain(beside[keys, at] - counts, counts)
+        gains, every = np.add.reduceat(each, starts), np.arange(len(own))
+        total = np.add.reduceat(np.where(keys < CLASSES, counts, 0), starts)
+        without = np.tile(sizes, (len(own), 1))
+        without[every, own] -= total
+        gains -= 2 * _gain(without, total[:, None])
+        # An empty class would draw words of all kinds at once, as they move in parallel.
+        gains[:, sizes == 0] = -np.inf
+        found = gains.argmax(axis=1)
+        best[start:stop] = np.where(gains[every, found] > gains[every, own] + 1e-6, found, own)
+        start = stop
+    return best
 
 
 def _move_words(table: np.ndarray):
+    """Classes for the words of one range, a row for each block, from the counts of all blocks."""
+
     def moved(found: pa.Table) -> pa.Table:
-        words, first, at = np.unique(np.asarray(found["word"]), return_index=True, return_inverse=True)
-        pairs, to = np.unique(at * (2 * CLASSES) + np.asarray(found["key"]), return_inverse=True)
-        counts = np.bincount(to, np.asarray(found["n"]))
-        new = best_classes(table, pairs // (2 * CLASSES), pairs % (2 * CLASSES), counts, np.asarray(found["class"])[first])
-        return pa.table({"word": words, "class": new.astype(np.int32)})
+        names = _unpacked(found["words"], np.uint64)
+        join = lambda name, kind: np.concatenate(_unpacked(found[name], kind))
+        words, first, own = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+        pairs, to = np.unique(np.repeat(own, join("entries", np.uint8)) * (2 * CLASSES) + join("key", np.uint8), return_inverse=True)
+        counts = np.bincount(to, join("n", np.int32), len(pairs)).astype(np.int64)
+        new = best_classes(table, pairs // (2 * CLASSES), pairs % (2 * CLASSES), counts, join("classes", np.uint8)[first].astype(np.int64)).astype(np.uint8)[own]
+        classes = [_packed(part) for part in np.split(new, np.cumsum([len(n) for n in names])[:-1])]
+        return pa.table({"block": found["block"], "range": found["range"], "classes": pa.array(classes, pa.binary())})
 
     return moved
 
@@ -212,29 +276,39 @@ def log_likelihood(table: np.ndarray) -> float:
     return each(table) - each(table.sum(axis=0)) - each(table.sum(axis=1))
 
 
-def cluster_words(training: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Move every word from its class in ``classes`` (word, class) to better ones; also return how often class j follows class i."""
-    blocks = write_and_read(_dealt(training).groupBy("block").applyInArrow(_indexed, "block long, words array<long>, places array<int>"), "indexed-texts")
-    members = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    best = None
+def _classed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = [np.concatenate([np.empty(0, kind), *_unpacked(batch[c], kind)]) for c, kind in (("words", np.int64), ("classes", np.uint8))]
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1].astype(np.int32))], names=["word", "class"])
+
+
+def cluster_words(training: DataFrame, units: Units, class_of: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Move every word from the class of its unit to better ones: a table of word and class, and how often class j follows class i.
+
+    Blocks send the neighbour counts of their words to the task of each range of
+    words, and get the new classes back, both as packed arrays.
+    """
+    blocks = write_and_read(_dealt(training).groupBy("block").applyInArrow(_indexed(units, class_of), "block long, held long, words binary, classes binary, places binary"), "indexed-texts")
+    held = blocks.agg(F.sum("held")).first()[0] or 0
+    ranges = 1 << (held // RANGE_WORDS).bit_length()
+    classes, best = blocks.select("block", F.lit(0).cast("long").alias("range"), "classes"), None
     while True:
-        known = members.join(classes, "word").select(F.col("block").alias("own"), "at", "word", "class")
-        found = write_and_read(blocks.select("block", "places").groupBy("block").cogroup(known.groupBy("own")).applyInArrow(
-            _count_neighbours, "word long, class int, key int, n long"), "neighbour-classes")
-        table, rows = np.zeros((CLASSES, CLASSES)), 0
-        for own, key, n, part in found.groupBy("class", "key").agg(F.sum("n"), F.count("*")).collect():
-            rows += part
-            if key < CLASSES:
-                table[own, key] = n
+        found = write_and_read(blocks.select("block", "words", "places").groupBy("block").cogroup(classes.groupBy("block")).applyInArrow(_count_neighbours(ranges), COUNTED), "neighbour-classes")
+        table = np.zeros(CLASSES * CLASSES)
+        for at, n in found.where("table is not null").select(F.posexplode("table").alias("at", "n")).groupBy("at").agg(F.sum("n")).collect():
+            table[at] = n
+        table = table.reshape(CLASSES, CLASSES)
         likelihood = log_likelihood(table)
-        if best is None or likelihood > best[0]:
-            rise, best = likelihood - best[0] if best else np.inf, (likelihood, classes, table)
-        else:
-            rise = 0
-        if rise <= LEAST_RISE * table.sum() or not rows:
-            return best[1:]
-        part = F.pmod(F.xxhash64("word"), F.lit(rows // PART_ROWS + 1)).alias("part")
-        classes = write_and_read(found.groupBy(part).applyInArrow(_move_words(table), "word long, class int"), "word-classes")
+        rise = likelihood - best[0] if best else np.inf
+        if rise > 0:
+            if best:
+                discard(best[1])
+            best = likelihood, found, table
+        if rise <= LEAST_RISE * table.sum() or not held:
+            discard(blocks)
+            words = best[1].where("table is null").select("words", "classes").mapInArrow(_classed_words, "word long, class int").distinct()
+            return words, best[2]
+        classes = found.where("table is null").drop("table").groupBy("range").applyInArrow(_move_words(table), "block long, range long, classes binary")
 
 
 @dataclass(frozen=True)
@@ -264,15 +338,6 @@ class ClassModel:
         return [np.diff(bounds), each((count > 0).astype(np.int64)), each(base), each(self.transitions[before, classes] + within)]
 
 
-def _first_classes(units: Units, class_of: np.ndarray):
-    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = class_of[units.of(np.asarray(batch["word"], np.int64).view(np.uint64), np.asarray(batch["ending"]))]
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(own.astype(np.int32))], names=["word", "class"])
-
-    return classes
-
-
 def train(training: DataFrame) -> tuple[ClassModel, DataFrame]:
     """Fit the model on all texts of ``training`` (doc_id, text); also return the table of words (word, ending, n, class)."""
     texts = training.select("text")
@@ -283,9 +348,7 @@ def train(training: DataFrame) -> tuple[ClassModel, DataFrame]:
     found = texts.mapInArrow(_count_pairs(units), "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros((len(units), len(units)))
     pairs[np.asarray(found["before"]), np.asarray(found["after"])] = np.asarray(found["n"])
-    first = counts.select("word", "ending").mapInArrow(_first_classes(units, exchange_classes(pairs)), "word long, class int")
-
-    classes, table = cluster_words(training, first)
+    classes, table = cluster_words(training, units, exchange_classes(pairs))
     words = write_and_read(counts.join(classes, "word").select("word", "ending", "n", "class"), "classed-words")
     class_tokens, of_ending = np.zeros(CLASSES), np.zeros((ENDINGS, CLASSES))
     for own, ending, n, several in words.groupBy("class", "ending").agg(F.sum("n"), F.count("*")).collect():
@@ -314,7 +377,7 @@ def _wanted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def score_texts(documents: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
     """Score every text: doc_id, n_tokens, n_known, base_score, score; a null text has only its end."""
     dealt = _dealt(documents)
-    answers = dealt.mapInArrow(_wanted_words, "block long, word long").join(words.select("word", "n", "class"), "word").select("block", "word", "n", "class")
+    answers = write_and_read(dealt.mapInArrow(_wanted_words, "block long, word long").join(words.select("word", "n", "class"), "word").select("block", "word", "n", "class"), "words-of-blocks")
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
         words = np.asarray(known["word"], np.int64).view(np.uint64)
