@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapwire.llm.components import connected_components
-from tapwire.llm.storage import write_and_read
+from tapwire.llm.id_filter import name_filter
+from tapwire.llm.storage import release_memory, with_row_keys, write_and_read
 from tapwire.llm.words import mix, runs, text_slices
 from tapwire.sources.tables import read_table
 
@@ -77,8 +78,11 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
 
     def repeated() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pending or [np.empty(0, np.uint64)]), return_counts=True)
-        keys, counts = keys[counts > 1].view(np.int64), counts[counts > 1]
+        every = np.concatenate(pending or [np.empty(0, np.uint64)])
+        pending.clear()
+        every.sort()
+        keys, counts = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        keys, counts = keys.view(np.int64), counts + 1
         return pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.int64()), pa.array(keys), pa.array(counts), pa.nulls(len(keys), schema.types[3])], schema=schema)
 
     for batch in batches:
@@ -91,11 +95,12 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += len(shingles)
             if size > COUNTED_TOGETHER:
                 yield repeated()
-                pending, size = [], 0
+                size = 0
         flat = pa.array(np.concatenate(sketches) if sketches else np.empty(0, np.int64))
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sketches)], dtype=np.int32)), flat)
         yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), lists], schema=schema)
     yield repeated()
+    release_memory()
 
 
 def _common_shingles(repeats: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
@@ -187,18 +192,9 @@ MAY_LINK = """4 * least(n, other_n) >= 3 * greatest(n, other_n) and
     at + ceil(3 * (n + other_n) / 7) <= n + 1 and other_at + ceil(3 * (n + other_n) / 7) <= other_n + 1"""
 
 
-def _name_filter(names: DataFrame) -> np.ndarray:
-    """A fixed 8 MB bit table that holds every given name; other names seldom pass while there are few, and a join removes them."""
-    bits = names.groupBy(F.expr("cast(name & 1048575 as int)").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(name, 20) & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(1 << 20, np.uint64)
-    table[np.asarray(bits["at"])] = np.asarray(bits["bits"], np.int64).view(np.uint64)
-    return table
-
-
 def _sets_of(documents: DataFrame, names: DataFrame) -> DataFrame:
     """Whole shingle sets (node, shingles), each from the one document that stands for its copies; names: node ^ doc_id of these."""
-    table = _name_filter(names)
+    table = name_filter(names)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,6 +274,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns."""
-    copies = near_duplicate_components(documents).where("doc_id <> component_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """Keep one document of each component, that with the smallest id, with all its columns.
+
+    Rows are told apart also where ids are missing or repeated: of copies with
+    one id, or without any, one stays, and a different text with the id of a
+    dropped copy stays too. An id counts as smaller than none.
+    """
+    numbered, row = with_row_keys(documents, "numbered-documents")
+    found = near_duplicate_components(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row)
+    kept = found.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(first).select(row)
+    return numbered.join(kept, row, "left_semi").select(documents.columns)

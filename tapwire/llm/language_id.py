@@ -28,6 +28,8 @@ GRAMS = 50_000
 HASHES = 4
 SLOTS_PER_GRAM = 8
 UNDETERMINED = "und"
+#: Share of the lowest usual score that a text in a learned language must reach.
+MARGIN = 0.8
 
 #: Letters stay, A-Z in lower case; other ASCII signs all count as one separator.
 _FOLD = np.full(256, ord(" "), np.uint32)
@@ -158,7 +160,24 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_report(read_table(spark, folder, "documents"))
 
 
-def keep_known_languages(documents: DataFrame, least_score: float = 0.2) -> DataFrame:
-    """Drop documents without a letter and those of which no learned language knows a fifth; the rest stay as they are."""
+def least_known_score(texts: DataFrame) -> float:
+    """The score below which a text is in no learned language.
+
+    Languages are learned from two thirds of the texts. Nearly all others that
+    have a language score higher than this; texts in other languages score lower.
+    """
+    held_out = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
+    known = texts.where("lang is not null and text is not null").select("text", "lang")
+    scores = known.where(held_out).select(predicted_language(F.col("text"), learn_languages(known.where(~held_out)))["score"].alias("score"))
+    least = scores.where("score > 0").agg(F.percentile_approx("score", 0.001, 10_000)).first()[0]
+    return MARGIN * (least or 0.0)
+
+
+def keep_known_languages(documents: DataFrame) -> DataFrame:
+    """Drop documents without a letter and those in no learned language; the rest stay as they are.
+
+    Each row is judged by its own text, whatever its id or language says. If no
+    document has a language, none stays.
+    """
     found = predicted_language(F.col("text"), learn_languages(documents))
-    return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least_score))
+    return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least_known_score(documents)))

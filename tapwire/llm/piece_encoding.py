@@ -13,21 +13,26 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapwire.llm.storage import release_memory
 from tapwire.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Encodings of words that a worker keeps for later texts. It starts afresh when they are this many.
-KEPT_WORDS = 300_000
+#: Encodings of words and token pairs that a worker keeps for later texts. It starts afresh when they are this many, about 30 MB each.
+KEPT_WORDS = KEPT_PAIRS = 150_000
+#: Longer words are not kept.
+LONGEST_KEPT = 32
 NEVER = float("inf")
 
 
@@ -126,6 +131,8 @@ class Encoder:
                 result = True
                 break
             i, j = (i + 1, j) if x_until <= y_until else (i, j + 1)
+        if len(self.compatible_pairs) >= KEPT_PAIRS:
+            self.compatible_pairs.clear()
         self.compatible_pairs[a, b] = result
         return result
 
@@ -158,7 +165,8 @@ class Encoder:
         result = tuple(i for t in tokens for i in ((ids[t],) if t in ids else [by_byte[b] for b in t.encode()]))
         if len(self.encoded) >= KEPT_WORDS:
             self.encoded.clear()
-        self.encoded[word] = result
+        if len(word) <= LONGEST_KEPT:
+            self.encoded[word] = result
         return result
 
     def encode(self, text: str) -> list[int]:
@@ -187,7 +195,13 @@ def piece_ids(text: Column, model: str | None = None) -> Column:
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in columns:
-            yield pa.array([encoder.encode(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))
+            ids, ends = array("i"), array("i", [0])
+            for text in texts:
+                ids.extend(encoder.encode(text.as_py() or ""))
+                ends.append(len(ids))
+            yield pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(ids, np.int32)))
+        del encoder
+        release_memory()
 
     return encode(text)
 

@@ -3,11 +3,12 @@
 Each document is measured once. Fixed base rules reject very short and very
 repetitive texts. Further rules compare a measure, in thousandths, with a
 cutoff that labelled documents must justify: one half of them proposes the
-cutoff that catches most bad documents at least cost, the other half tests it
-with an exact binomial bound. A cutoff is used only where the bound shows, at
-the chosen confidence and corrected for the number of tests, that it rejects
-at most ``max_false_rejections`` of the good documents of its stratum. Without
-enough labels a stratum gets no cutoff and keeps its documents.
+cutoff that catches most bad documents at least cost, the other half tests all
+cutoffs of a stratum together with an exact binomial bound. They are used only
+where the bound shows, at the chosen confidence and corrected for the number of
+tests, that they reject at most ``max_false_rejections`` of the good documents
+of the stratum. Without enough labels a stratum gets no cutoff and keeps its
+documents.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ def _repeated_words(text) -> np.ndarray:
 
 def _repeated_lines(text) -> tuple[np.ndarray, np.ndarray]:
     """Per text, its lines that hold a word, and those of them that equal an earlier line."""
+    if not len(text.data):
+        return np.zeros(text.n_rows, np.int64), np.zeros(text.n_rows, np.int64)
     breaks = np.flatnonzero(text.data == 10)
     starts = np.unique(np.concatenate((text.offsets[:-1], breaks + 1)))
     starts = starts[starts < len(text.data)]
@@ -129,37 +132,52 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejections: fl
     """Choose and certify cutoffs on all labelled documents.
 
     measured: doc_id and the struct ``measures``; labels: doc_id and quality
-    (1 good, 0 bad; other values and nulls are ignored). Each rate gets at most
-    one cutoff per stratum. cost: how many bad documents a rejected good one
-    outweighs when a cutoff is proposed. The driver only gets counts by
-    stratum, rate and thousandth.
+    (1 good, 0 bad; other values and nulls are ignored). One half of them
+    proposes at most one cutoff for each rate of a stratum, those that gain most
+    first. The other half certifies as many of them as together reject few good
+    documents. cost: how many bad documents a rejected good one outweighs when a
+    cutoff is proposed. The driver only gets counts by stratum, rate and thousandth.
     """
+    m, level = F.col("measures"), stratum(F.col("measures")).alias("stratum")
     labelled = (measured.join(labels.where("quality in (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
-                .where(~base_failed(F.col("measures"))))
-    rates = F.explode(F.create_map(*[x for r in RATES for x in (F.lit(r), F.least(F.col("measures")[r], F.lit(1001)))]))
-    counts = (labelled.select(stratum(F.col("measures")).alias("stratum"), "quality",
-                              (F.crc32(F.col("doc_id").cast("string")) / 64 % 2).cast("int").alias("half"), rates.alias("rate", "value"))
-              .groupBy("stratum", "quality", "half", "rate", "value").count().collect())
+                .where(~base_failed(m)).withColumn("half", (F.crc32(F.col("doc_id").cast("string")) / 64 % 2).cast("int")))
+    rates = F.explode(F.create_map(*[x for r in RATES for x in (F.lit(r), F.least(m[r], F.lit(1001)))])).alias("rate", "value")
     table: dict[tuple, np.ndarray] = {}
-    for r in counts:
-        table.setdefault((r["stratum"], r["rate"]), np.zeros((2, 2, 1002), np.int64))[r["half"], r["quality"], r["value"]] += r["count"]
-    allowed = error / ((len(STRATA) + 1) * len(RATES))
-    chosen = []
-    for (level, rate), cells in sorted(table.items()):
-        at_or_above = cells[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]
-        gain = at_or_above[0, 0] - cost * at_or_above[0, 1]
+    for r in labelled.where("half = 0").select(level, "quality", rates).groupBy("stratum", "quality", "rate", "value").count().collect():
+        table.setdefault((r["stratum"], r["rate"]), np.zeros((2, 1002), np.int64))[r["quality"], r["value"]] += r["count"]
+    proposed: dict[int, list[tuple[int, Cutoff]]] = {}
+    for (own, rate), cells in sorted(table.items()):
+        bad, good = cells[:, ::-1].cumsum(axis=1)[:, ::-1]
+        gain = bad - cost * good
         gain[0] = 0
         best = int(np.flatnonzero(gain == gain.max())[-1])
-        good = at_or_above[1, 1]
-        if gain[best] > 0 and good[0] and binomial_cdf(int(good[best]), int(good[0]), max_false_rejections) <= allowed:
-            chosen.append(Cutoff(level, rate, best))
+        if gain[best] > 0:
+            proposed.setdefault(own, []).append((int(gain[best]), Cutoff(own, rate, best)))
+    ranked = {own: [c for _, c in sorted(found, key=lambda x: -x[0])] for own, found in proposed.items()}
+    if not ranked:
+        return []
+
+    # Each good document counts for the first cutoff that rejects it, so the running sum is what the cutoffs so far reject together.
+    first = F.coalesce(*[F.when(rejects(m, c), F.lit(k)) for cutoffs in ranked.values() for k, c in enumerate(cutoffs)], F.lit(len(RATES)))
+    rejected: dict[int, np.ndarray] = {}
+    for r in labelled.where("half = 1 and quality = 1").groupBy(level, first.alias("first")).count().collect():
+        rejected.setdefault(r["stratum"], np.zeros(len(RATES) + 1, np.int64))[r["first"]] += r["count"]
+    allowed = error / ((len(STRATA) + 1) * len(RATES))
+    chosen = []
+    for own, cutoffs in ranked.items():
+        counts = rejected.get(own, np.zeros(len(RATES) + 1, np.int64))
+        passing = [k for k in range(1, len(cutoffs) + 1) if counts.sum() and binomial_cdf(int(counts[:k].sum()), int(counts.sum()), max_false_rejections) <= allowed]
+        chosen += cutoffs[: max(passing, default=0)]
     return chosen
 
 
+def rejects(m: Column, cutoff: Cutoff) -> Column:
+    return (stratum(m) == cutoff.stratum) & (m[cutoff.rate] >= cutoff.at_least)
+
+
 def kept(m: Column, cutoffs: list[Cutoff]) -> Column:
     """Whether a document passes the base rules and every certified cutoff."""
-    rejected = [(stratum(m) == c.stratum) & (m[c.rate] >= c.at_least) for c in cutoffs]
-    return ~reduce(lambda a, b: a | b, rejected, base_failed(m))
+    return ~reduce(lambda failed, c: failed | rejects(m, c), cutoffs, base_failed(m))
 
 
 def quality_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -182,6 +200,11 @@ def quality_verdicts(spark, folder: str) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Drop the documents that the rules reject; all columns of the rest stay as they are."""
-    measured = documents.select("doc_id", measures(F.col("text")).alias("measures"))
+    """Drop the documents that the rules reject; all columns of the rest stay as they are.
+
+    Each row is judged by its own text. Null and empty texts fail.
+    """
+    from tapwire.llm.storage import write_and_read
+
+    measured = write_and_read(documents.select("doc_id", measures(F.col("text")).alias("measures")), "quality-measures")
     return documents.where(kept(measures(F.col("text")), fit_cutoffs(measured, labels)))

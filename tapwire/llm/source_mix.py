@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapwire.llm.storage import write_and_read
+from tapwire.llm.storage import with_row_keys, write_and_read
 from tapwire.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -97,6 +97,7 @@ def mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with all its columns."""
-    copies = mix_report(documents).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("_copies")).dropDuplicates(["doc_id"])
-    return documents.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(documents.columns)
+    """The mix itself: every document as often as it is taken, with all its columns. Rows count each, also those without an id or with a repeated one."""
+    numbered, row = with_row_keys(documents, "numbered-documents")
+    copies = mix_report(numbered.select(F.col(row).alias("doc_id"), "source", "text")).where("copies > 0").select(F.col("doc_id").alias(row), F.expr("sequence(1, cast(copies as int))").alias(f"{row}_copies"))
+    return numbered.join(copies, row).withColumn(f"{row}_copies", F.explode(f"{row}_copies")).select(documents.columns)
