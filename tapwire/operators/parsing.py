@@ -207,7 +207,7 @@ def ingest_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     ``status`` is ``ignored`` for names not ending ``.txt``, else the file's
     attribution status; non-``ok`` files load and reject nothing.
     """
-    read = lines.groupBy("source_file").agg(F.count_distinct("line_no").alias("lines_read"))
+    read = lines.groupBy("source_file").agg(F.count_distinct("line_no", "value").alias("lines_read"))
     outcome = parsed.groupBy("source_file").agg(
         F.first("status").alias("status"),
         F.count_if((F.col("status") == "ok") & F.col("reason").isNull()).alias("rows_loaded"),
@@ -364,7 +364,7 @@ UNION ALL
 SELECT source_file, line_no, reason, value FROM o WHERE status = 'ok' AND reason IS NOT NULL""")
 
 INGEST_REPORT_SQL = (_LINE_OUTCOME + """,
-r AS (SELECT source_file, count(DISTINCT line_no) AS lines_read FROM summary_lines GROUP BY source_file),
+r AS (SELECT source_file, count(DISTINCT (line_no, value)) AS lines_read FROM summary_lines GROUP BY source_file),
 c AS (SELECT source_file, count(*) FILTER (WHERE reason IS NULL AND status = 'ok') AS rows_loaded,
              count(*) FILTER (WHERE reason IS NOT NULL AND status = 'ok') AS lines_rejected FROM o GROUP BY source_file)
 SELECT r.source_file, coalesce(a.status, 'ignored') AS status, r.lines_read,

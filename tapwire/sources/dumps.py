@@ -27,14 +27,18 @@ def relative_path(path: F.Column, folder: str) -> F.Column:
     return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20)).otherwise(path)
 
 
+def file_lines(content: F.Column) -> F.Column:
+    """The lines of a file's bytes, in order; an empty file has none."""
+    text = F.make_valid_utf8(content.cast("string"))
+    body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
+    return F.when(F.length(text) > 0, F.split(body, r"\r\n|\r|\n")).otherwise(F.array().cast("array<string>"))
+
+
 def dump_lines(files: DataFrame, folder: str) -> DataFrame:
     """Split the rows of a ``binaryFile`` source, batch or stream, into dump lines."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
-    lines = F.when(F.length(text) > 0, F.split(body, r"\r\n|\r|\n")).otherwise(F.array().cast("array<string>"))
     return (files.select(relative_path(F.col("path"), folder).alias("source_file"),
                          F.col("modificationTime").alias("file_modified"),
-                         F.posexplode(lines).alias("pos", "value"))
+                         F.posexplode(file_lines(F.col("content"))).alias("pos", "value"))
             .select("source_file", "file_modified", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"))
 
 
