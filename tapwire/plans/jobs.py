@@ -16,6 +16,7 @@ from tapwire.operators import flows as FW
 from tapwire.operators import forecast as FC
 from tapwire.operators import hosts as HO
 from tapwire.operators import load as LD
+from tapwire.operators import networks as NW
 from tapwire.operators import parsing as PA
 from tapwire.operators import quality as QU
 from tapwire.operators import routes as RO
@@ -123,6 +124,15 @@ def top_talkers_job(spark: SparkSession, folder: str) -> DataFrame:
     return TR.top_talkers(Store(spark, folder).packets, k=10)
 
 
+def talker_networks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return NW.talker_networks(Store(spark, folder).packets)
+
+
+def traffic_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    store = Store(spark, folder)
+    return NW.traffic_matrix(store.packets, store.links, store.ports, store.switches)
+
+
 def heavy_hitter_talkers_job(spark: SparkSession, folder: str) -> DataFrame:
     return TR.heavy_hitters(Store(spark, folder).packets, min_share=0.01)
 

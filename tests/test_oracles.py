@@ -8,6 +8,7 @@ from oracle import compare
 from tapwire.operators import flowlets as FL
 from tapwire.operators import flows as FW
 from tapwire.operators import load as LD
+from tapwire.operators import networks as NW
 from tapwire.operators import parsing as PA
 from tapwire.operators import quality as QU
 from tapwire.operators import topology as TP
@@ -39,7 +40,7 @@ CASES = [
     (J.topology_ports_job, TP.TOPOLOGY_PORTS_SQL), (J.topology_links_job, TP.TOPOLOGY_LINKS_SQL),
     (J.topology_hosts_job, TP.TOPOLOGY_HOSTS_SQL), (J.topology_validation_job, TP.TOPOLOGY_VALIDATION_SQL),
     (J.capture_scan_job, CS.CAPTURE_SCAN_SQL), (J.pending_captures_job, CS.PENDING_CAPTURES_SQL),
-    (J.link_throughput_named_job, TR.LINK_THROUGHPUT_NAMED_SQL),
+    (J.link_throughput_named_job, TR.LINK_THROUGHPUT_NAMED_SQL), (J.traffic_matrix_job, NW.TRAFFIC_MATRIX_SQL),
 ]
 
 
