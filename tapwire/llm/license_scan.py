@@ -23,12 +23,12 @@ TOP_PRIORITY = 5
 #: Phrases that are reported at every place, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: keyword, label, pattern of the licence's name in folded text.
+#: keyword, label, pattern of the licence's name in folded text. Every match of a pattern holds its keyword as a word.
 NAMES = [
-    ("gnu", "gpl", "(?:gnu )?general public licen[cs]e"),
-    ("gnu", "lgpl", "(?:gnu )?(?:lesser|library) general public licen[cs]e"),
-    ("gnu", "agpl", "(?:gnu )?affero general public licen[cs]e"),
-    ("gnu", "gfdl", "(?:gnu )?free documentation licen[cs]e"),
+    ("general", "gpl", "(?:gnu )?general public licen[cs]e"),
+    ("general", "lgpl", "(?:gnu )?(?:lesser|library) general public licen[cs]e"),
+    ("general", "agpl", "(?:gnu )?affero general public licen[cs]e"),
+    ("documentation", "gfdl", "(?:gnu )?free documentation licen[cs]e"),
     ("apache", "apache", "apache (?:software )?licen[cs]e"),
     ("mit", "mit", "mit(?: x11)? licen[cs]e"),
     ("bsd", "bsd", "(?:new |modified |simplified |original )?bsd licen[cs]e"),
@@ -77,8 +77,28 @@ COMMONS = {
     "cc-by-nc": ("by nc", "attribution non ?commercial"),
     "cc-by-nc-sa": ("by nc sa", "attribution non ?commercial share ?alike"),
     "cc-by-nc-nd": ("by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s"),
-    "cc0": ("0|cc0", "zero"),
+    "cc0": ("0|zero", "zero"),
 }
+#: keyword, label, priority, pattern: short names as they stand in headers and package files.
+SHORT_NAMES = [
+    *[(word, label, 3, f"(?:gnu )?{word}(?: v?[0-9](?: [0-9])?)?(?: (?:only|or later))?") for label in ("gpl", "lgpl", "agpl") for word in (label, f"{label}v2", f"{label}v3")],
+    ("apache", "apache", 3, "apache (?:v|version )?2(?: 0)?"),
+    ("bsd", "bsd", 3, "bsd [0234] clause|[234] clause bsd|(?:two|three|four) clause bsd"),
+    ("mpl", "mpl", 3, "mpl v?[12](?: [01])?"),
+    ("epl", "epl", 3, "epl v?[12](?: 0)?"),
+    ("bsl", "boost", 3, "bsl 1 0"),
+    ("cddl", "cddl", 3, "cddl(?: 1 [01])?"),
+    ("eupl", "eupl", 3, "eupl(?: v?1 [0-2])?"),
+    ("ofl", "ofl", 3, "ofl 1 [01]"),
+    ("cc0", "cc0", 3, "cc0(?: 1 0)?(?: universal)?"),
+]
+#: label, pattern of the identifier after "SPDX-License-Identifier:".
+IDENTIFIERS = [
+    ("mit", "mit(?: 0)?"), ("isc", "isc"), ("zlib", "zlib"), ("unlicense", "unlicense"), ("apache", "apache [12] [01]"), ("bsd", "bsd [0-4] clause"),
+    ("gpl", "gpl [1-3] 0(?: (?:only|or later))?"), ("lgpl", "lgpl [23] [01](?: (?:only|or later))?"), ("agpl", "agpl [13] 0(?: (?:only|or later))?"),
+    ("mpl", "mpl [12] [01]"), ("epl", "epl [12] 0"), ("boost", "bsl 1 0"), ("cc0", "cc0 1 0"), ("cc-by", "cc by [1-4] [05]"), ("cc-by-sa", "cc by sa [1-4] [05]"),
+    ("ofl", "ofl 1 [01]"), ("psf", "psf 2 0"), ("artistic", "artistic [12] 0"), ("wtfpl", "wtfpl"),
+]
 #: keyword, label, priority, pattern: sentences known from licence texts, and tags.
 SENTENCES = [
     ("spdx", "spdx", 4, "spdx licen[cs]e identifier [a-z0-9]+(?: [0-9]+)*(?: (?:only|or later|clause))?"),
@@ -98,11 +118,12 @@ def rules() -> list[tuple[str, str, int, str]]:
     """All signature rules as (keyword, label, priority, pattern), in their order."""
     named = [(word, label, priority, before + name + after) for word, label, name in NAMES for priority, before, after in FORMS]
     commons = [
-        (word, label, priority, before + head + (short if word == "cc" else full) + "(?: [0-9]+ [0-9]+)?(?: (?:international|unported|universal))?" + tail)
+        (word, label, priority, before + head + f"(?:{short if word == 'cc' else full})" + "(?: [0-9]+ [0-9]+)?(?: (?:international|unported|universal))?" + tail)
         for label, (short, full) in COMMONS.items() for word, head, tail in (("cc", "cc ", ""), ("commons", "creative commons ", "(?: licen[cs]e)?"))
         for priority, before in ((5, FORMS[0][1] + "(?:a )?"), (3, ""))
     ]
-    return [(word, label, priority, pattern if "|cc0" not in pattern else pattern.replace("cc 0|cc0", "(?:cc 0|cc0)")) for word, label, priority, pattern in named + commons + SENTENCES]
+    tagged = [("spdx", label, 5, f"spdx licen[cs]e identifier {pattern}") for label, pattern in IDENTIFIERS]
+    return [*named, *commons, *SHORT_NAMES, *tagged, *SENTENCES]
 
 
 def _n_words(folded: Column) -> Column:
@@ -121,7 +142,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_words, n_base, first_word, last_word, base_labels, labels
     and score (the best priority among the detections, from 0 to 1). Null texts
     count as empty and get empty labels, zero counts and null places. Only
-    doc_id and text are used; documents that repeat a doc_id share their labels.
+    doc_id and text are used, and each row is judged by its own text.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
