@@ -7,15 +7,22 @@ Parquet table per name, and runs one operator over the whole tables.
 from __future__ import annotations
 
 import os
+from hashlib import blake2b
+from secrets import token_bytes
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapwire.operators import anonymise as AN
+from tapwire.operators import cabling as CB
 from tapwire.operators import captures as CA
+from tapwire.operators import connections as CO
 from tapwire.operators import flowlets as FL
 from tapwire.operators import flows as FW
 from tapwire.operators import forecast as FC
 from tapwire.operators import hosts as HO
 from tapwire.operators import load as LD
+from tapwire.operators import lookup as LU
 from tapwire.operators import networks as NW
 from tapwire.operators import parsing as PA
 from tapwire.operators import quality as QU
@@ -335,6 +342,68 @@ def flow_paths_job(spark: SparkSession, folder: str) -> DataFrame:
     return RO.flow_paths(_blobs(spark, folder), _docs(spark, folder))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _decoded_once(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """All captured packets, decoded into a table, since their analysis goes over them more than once."""
+    return _written(CA.capture_decode(_blobs(spark, folder)), os.path.join(job_dir(spark, name), "packets"))
+
+
+def _placed_packets(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    return CA.attributed_decode(_blobs(spark, folder), _docs(spark, folder), extra)
+
+
+def tcp_relative_numbers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CO.tcp_relative_numbers(_decoded_once(spark, folder, "tcp_relative_numbers"))
+
+
+def tcp_reassembly_job(spark: SparkSession, folder: str) -> DataFrame:
+    docs = _docs(spark, folder)
+    files = PA.attribute(CS.capture_scan(_blobs(spark, folder)), docs, name_col="path")
+    return CO.tcp_reassembly(_decoded_once(spark, folder, "tcp_reassembly"), files, docs)
+
+
+def clock_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the clocks of each run, and write the packets with aligned times beside the offsets."""
+    out = job_dir(spark, "clock_alignment")
+    packets = _written(_placed_packets(spark, folder, "ip_id"), os.path.join(out, "packets"))
+    clocks = _written(CB.clock_alignment(packets, _docs(spark, folder)), os.path.join(out, "clocks"))
+    CB.on_one_clock(packets, clocks).write.parquet(os.path.join(out, "aligned_packets"))
+    return clocks
+
+
+def link_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    return CB.link_discovery(_placed_packets(spark, folder, "ip_id"), _docs(spark, folder))
+
+
+def packet_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all packets for lookups, then find those of one day, of one switch port and of one host."""
+    out = os.path.join(job_dir(spark, "packet_lookup"), "packets")
+    docs = _docs(spark, folder)
+    port_numbers = TP.topology_ports(docs).select(F.col("id").alias("port_id"), "port_number")
+    LU.write_for_lookup(_placed_packets(spark, folder).join(F.broadcast(port_numbers), "port_id"), out)
+    found = LU.look_up(spark.read.parquet(out), {
+        "time": F.expr("event_time >= timestamp '2026-03-07 00:00:00Z' and event_time < timestamp '2026-03-08 00:00:00Z'"),
+        "port": F.expr("switch_name = 's5' and port_number = 1"),
+        "address": F.expr("src_ip = '10.0.0.1' or dst_ip = '10.0.0.1'")})
+    return found.select("lookup", "source_file", "packet_number", "event_time", "switch_name", "port_number", "capture_direction",
+                        "src_ip", "dst_ip", "protocol", "total_length", "src_l4_port", "dst_l4_port")
+
+
+def anonymised_packets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored packets with replaced addresses and return them as read back.
+
+    The mapping follows the session's setting ``spark.tapwire.anonymise.secret``.
+    Without it, every run takes a new secret that nobody keeps.
+    """
+    secret = spark.conf.get("spark.tapwire.anonymise.secret", None)
+    key = blake2b(secret.encode()).digest() if secret else token_bytes(32)
+    return _written(AN.anonymised_packets(Store(spark, folder).packets, key), os.path.join(job_dir(spark, "anonymised_packets"), "packets"))
+
+
 def host_addresses_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the hosts table completed from the text dumps' traffic and return it as read back."""
     out = os.path.join(job_dir(spark, "host_addresses"), "hosts")
