@@ -183,6 +183,8 @@ def _listings(boundary: int, common: np.ndarray, levels: np.ndarray):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(places)), *(pa.array(np.repeat(c, each)) for c in (node, n.astype(np.int32), centre.astype(np.int32)))],
                     names=["key", "at", "node", "n", "centre"])
+                del keys, places, nodes
+        release_memory()
 
     return listed
 
@@ -205,6 +207,7 @@ def _sets_of(documents: DataFrame, names: DataFrame) -> DataFrame:
                     nodes.append(node)
                     sets.append(shingles.view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(chosen, "node long, shingles array<long>")
 
