@@ -10,6 +10,7 @@ FLOW = dict(src_ip="10.0.0.1", dst_ip="10.0.0.2", src_l4_port=40000, dst_l4_port
             seq=1, timestamp_seconds=0.5, total_length=64, capture_direction="out", src_port_id=1)
 QUERIES = {
     "packet_dedup": QU.dedup_packets,
+    "flow_summary": FW.flow_summary,
     "flow_anomaly_score": FW.flow_anomaly_score,
 }
 
