@@ -11,6 +11,7 @@ FLOW = dict(src_ip="10.0.0.1", dst_ip="10.0.0.2", src_l4_port=40000, dst_l4_port
 QUERIES = {
     "packet_dedup": QU.dedup_packets,
     "flow_summary": FW.flow_summary,
+    "tcp_handshakes": FW.tcp_handshakes,
     "flow_anomaly_score": FW.flow_anomaly_score,
 }
 
