@@ -12,6 +12,7 @@ QUERIES = {
     "packet_dedup": QU.dedup_packets,
     "flow_summary": FW.flow_summary,
     "tcp_handshakes": FW.tcp_handshakes,
+    "tcp_retransmissions": FW.tcp_retransmissions,
     "flow_anomaly_score": FW.flow_anomaly_score,
 }
 
