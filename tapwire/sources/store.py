@@ -67,8 +67,10 @@ def write_packets(spark: SparkSession, rows: DataFrame, table: str, files: DataF
     import time
 
     batch = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").partitionBy("capture_direction").parquet(os.path.join(table, f"batch={batch}"))
-    covered = files if files is not None else rows.select("source_file").distinct()
+    path = os.path.join(table, f"batch={batch}")
+    rows.write.mode("errorifexists").partitionBy("capture_direction").parquet(path)
+    # The written names, not those of ``rows``, which would have to be computed again.
+    covered = files if files is not None else spark.read.schema(rows.schema).parquet(path)
     (covered.select("source_file").distinct().withColumn("batch", F.lit(batch))
      .write.mode("errorifexists").parquet(os.path.join(_manifest_path(table), f"batch={batch}")))
     return batch

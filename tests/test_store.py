@@ -21,6 +21,14 @@ def test_sink_replaces_files(spark, tmp_path):
     assert again.groupBy("source_file", "packet_number").count().filter("count > 1").count() == 0
 
 
+def test_sink_commits_the_files_it_wrote(spark, tmp_path):
+    """Rows that come out otherwise when computed again are committed as they were written."""
+    docs, table = docs_frame(spark, LAB_TOPOLOGY), str(tmp_path / "packets")
+    rows = PA.text_ingest(lines_frame(spark), docs).withColumn("source_file", F.expr("uuid()"))
+    written = {r.source_file for r in LO.packet_sink(spark, rows, table).collect()}
+    assert {r.source_file for r in ST.committed_files(spark, table).collect()} == written
+
+
 def test_topology_load_is_repeatable(spark, tmp_path):
     docs = docs_frame(spark, LAB_TOPOLOGY)
     a = {r.table_name: r.row_count for r in LO.topology_load(spark, docs, str(tmp_path)).collect()}
