@@ -266,9 +266,9 @@ def load_resume(packets: DataFrame, lines: DataFrame, docs: DataFrame, ports: Da
         return df.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h"))
 
     fp_new, fp_old = fingerprint(new), fingerprint(stored)
-    same = fp_new.join(fp_old, ["source_file", "n", "h"]).select("source_file")
-    replace = new.join(same, "source_file", "left_anti")
-    replaced_files = replace.select("source_file").distinct()
+    # One name per changed file, found from the fingerprints alone; so neither side's packets are moved to be matched.
+    replaced_files = F.broadcast(fp_new.join(fp_old, ["source_file", "n", "h"], "left_anti").select("source_file"))
+    replace = new.join(replaced_files, "source_file", "left_semi")
     keep = stored.join(replaced_files, "source_file", "left_anti")
     top = packets.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("_top"))
     fresh = (replace.drop("id").crossJoin(top)

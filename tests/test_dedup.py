@@ -2,9 +2,11 @@
 
 import pytest
 
-from helpers import packets_frame
+from helpers import LAB_TOPOLOGY, docs_frame, packets_frame, store_dims
 from tapwire.operators import flows as FW
 from tapwire.operators import quality as QU
+from tapwire.plans import loads as LO
+from test_parsing import lines_frame
 
 FLOW = dict(src_ip="10.0.0.1", dst_ip="10.0.0.2", src_l4_port=40000, dst_l4_port=5001, protocol="TCP", tcp_flags="[SYN]", payload_length=10,
             seq=1, timestamp_seconds=0.5, total_length=64, capture_direction="out", src_port_id=1)
@@ -44,3 +46,17 @@ def test_packets_join_only_a_short_list(spark, name):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     packet_joins = [line for line in plan.splitlines() if "Join" in line and ("source_file" in line or "_group" in line)]
     assert packet_joins and all("BroadcastHashJoin" in line for line in packet_joins)
+
+
+def test_resumed_load_matches_files_by_name_only(spark):
+    """No packets are moved to find the files that a load replaces."""
+    switches, ports, _, hosts = store_dims(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = LO.load_resume(loads(spark), lines_frame(spark), docs_frame(spark, LAB_TOPOLOGY), ports, switches, hosts)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    matches = [line for line in plan.splitlines() if "Join [source_file#" in line and "], [source_file#" in line and ", n#" not in line]
+    assert matches and all("BroadcastHashJoin" in line for line in matches)
