@@ -44,6 +44,17 @@ def test_ids_leave_no_room_between_partitions(spark):
     assert sorted(r.id for r in SI.numbered(rows, 5).collect()) == list(range(5, 105))
 
 
+def test_numbering_moves_no_rows(spark):
+    """Also where no table is small enough for Spark to send it to all tasks by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = SI.numbered(spark.range(5), 0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_converted_captures_load_every_packet(spark, sf001):
     """Also packets without ports, such as ICMP and ARP ones, survive conversion and loading."""
     docs, lines, blobs = (read_table(spark, sf001, t) for t in ("topology_docs", "summary_lines", "capture_blobs"))
