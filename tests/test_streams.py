@@ -55,6 +55,14 @@ def test_numbering_moves_no_rows(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_next_batch_reads_no_stored_packets(spark, tmp_path):
+    """A table whose packets cannot be read still gives the next batch its ids."""
+    table = str(tmp_path / "packets")
+    for batch, files in (("b1", ["a.txt", "b.txt"]), ("b2", ["c.txt"])):
+        spark.createDataFrame([(f,) for f in files], "source_file string").write.parquet(f"{table}/_manifest/batch={batch}")
+    assert SI.next_id(spark, table) == 2 << SI.BATCH_BITS
+
+
 def test_converted_captures_load_every_packet(spark, sf001):
     """Also packets without ports, such as ICMP and ARP ones, survive conversion and loading."""
     docs, lines, blobs = (read_table(spark, sf001, t) for t in ("topology_docs", "summary_lines", "capture_blobs"))
