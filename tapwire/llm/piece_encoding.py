@@ -14,7 +14,7 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -94,7 +94,10 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         known = re.escape("\n") if "\n" not in vocabulary.ids else ""
-        self.words = re.compile(f"{SPACE}*[^{SPACE}{known}]+|{SPACE}+" + (f"|{known}" if known else ""))
+        # Nothing merges across character groups, so words fall apart there, and more of them are known from earlier texts.
+        groups = [re.escape("".join(sorted(g))) for g in character_groups(vocabulary.ids)]
+        runs = [*(f"[{g}]+" for g in groups), f"[^{SPACE}{known}{''.join(groups)}]+"]
+        self.words = re.compile(f"{SPACE}*(?:{'|'.join(runs)})|{SPACE}+" + (f"|{known}" if known else ""))
         self.automaton = ahocorasick.Automaton()
         for piece in vocabulary.ids:
             if piece.strip(SPACE) or piece == SPACE:
@@ -139,10 +142,13 @@ class Encoder:
     def _tokens(self, text: str) -> list[str]:
         """Tokens of a text with a space at most in front; characters outside the vocabulary stay alone."""
         last: list[str | None] = [None] * len(text)
+        compatible = self.compatible_pairs.get
         for end, piece in self.automaton.iter(text):
             if last[end] is None:
                 start = end - len(piece)
-                if start < 0 or last[start] is None or self._compatible(last[start], piece):
+                if start < 0 or (before := last[start]) is None:
+                    last[end] = piece
+                elif (fits := compatible((before, piece))) or (fits is None and self._compatible(before, piece)):
                     last[end] = piece
         tokens, at = [], len(text) - 1
         while at >= 0:
@@ -151,7 +157,7 @@ class Encoder:
         return tokens[::-1]
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        """Ids of a run of spaces and the characters up to the next space or line break."""
+        """Ids of a run of spaces and the characters of one group after it."""
         if (known := self.encoded.get(word)) is not None:
             return known
         body = word.lstrip(SPACE)
@@ -160,7 +166,8 @@ class Encoder:
         if spaces:
             # The last space belongs to the word if they merge; the others merge among themselves, after all other pieces.
             joined = bool(body) and tokens[0] != SPACE
-            tokens = merge_all(SPACE * (spaces - joined), self.vocabulary.ranks) + tokens[bool(body) and not joined :]
+            if spaces > joined:
+                tokens = merge_all(SPACE * (spaces - joined), self.vocabulary.ranks) + tokens[bool(body) and not joined :]
         ids, by_byte = self.vocabulary.ids, self.vocabulary.byte_ids
         result = tuple(i for t in tokens for i in ((ids[t],) if t in ids else [by_byte[b] for b in t.encode()]))
         if len(self.encoded) >= KEPT_WORDS:
@@ -179,6 +186,15 @@ class Encoder:
         return b"".join(map(self.vocabulary.decoded.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
+def character_groups(pieces: Iterable[str]) -> list[frozenset[str]]:
+    """Characters that pieces join, directly or through others, largest group first; no piece holds characters of two groups."""
+    groups: list[frozenset[str]] = []
+    for joined in {frozenset(body) for piece in pieces if len(body := piece.lstrip(SPACE)) > 1}:
+        met = [g for g in groups if not g.isdisjoint(joined)]
+        groups = [g for g in groups if g.isdisjoint(joined)] + [joined.union(*met)]
+    return sorted(groups, key=lambda g: (-len(g), min(g)))
+
+
 def _substrings(text: str) -> set[str]:
     return {text[i:j] for i in range(len(text)) for j in range(i + 1, len(text) + 1)}
 

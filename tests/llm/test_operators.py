@@ -130,6 +130,15 @@ def test_encoding_equals_library(documents):
     assert piece_encoding.encoding_report(documents).count() == len(texts())
 
 
+def test_words_are_kept_without_the_marks_around_them():
+    from sentencepiece import SentencePieceProcessor
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE)
+    library, encoder = SentencePieceProcessor(model_file=path), piece_encoding.Encoder(piece_encoding.Vocabulary.read(path))
+    text = 'north, north. north; north! "north"  (north)\n== north... ---north===数据,获取'
+    assert encoder.encode(text) == library.encode(text, add_eos=True)
+    assert [w for w in encoder.encoded if "north" in w] == ["▁north", "north"]
+
+
 def test_quality_measures_equal_brute_force(documents, spark):
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")
     for r in quality_rules.quality_report(documents, labels).collect():
