@@ -35,6 +35,43 @@ def test_rows_without_a_key_stay(spark):
     assert QU.dedup_packets(rows).count() == 15
 
 
+def moved_packets(spark, rows):
+    """How many packets duplicate removal gathers by their key."""
+    return rows.withColumn("_group", QU._file_group()).join(QU._groups_with_repeats(rows).where("_last is null"), "_group", "left_semi").count()
+
+
+def made_up_loads(spark, *loads):
+    """Each load: its file, its first id and its packet numbers."""
+    return packets_frame(spark, [dict(FLOW, id=i, packet_number=n, source_file=f) for f, first, numbers in loads for i, n in enumerate(numbers, first)])
+
+
+def kept_ids(rows):
+    return sorted(r.id for r in QU.dedup_packets(rows).collect())
+
+
+def test_files_loaded_again_are_told_by_id(spark):
+    """Three whole loads of one file and two of another: no packet needs to be moved."""
+    rows = made_up_loads(spark, ("a.txt", 1000, range(300)), ("b.txt", 1300, range(200)), ("a.txt", 2000, range(300)), ("a.txt", 2300, range(300)), ("b.txt", 5000, range(200)))
+    assert moved_packets(spark, rows) == 0
+    assert kept_ids(rows) == [*range(1000, 1500)]
+
+
+@pytest.mark.parametrize("name", ["flow_summary"])
+def test_whole_loads_are_dropped_where_they_are(spark, name):
+    """The result is that of a single load, and the step that gathers packets by their key has nothing to do."""
+    once, again = made_up_loads(spark, ("a.txt", 1000, range(300))), made_up_loads(spark, *[("a.txt", first, range(300)) for first in (1000, 1300, 5000)])
+    found = QUERIES[name](again)
+    assert found.collect() == QUERIES[name](once).collect() != []
+    last_plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Scan" in last_plan and "min(struct" not in last_plan
+
+
+def test_loads_that_overlap_in_part(spark):
+    """A load that was stopped and begun again, one that brings later packets, and one whose rows come twice with the same id."""
+    rows = made_up_loads(spark, ("a.txt", 1000, range(150)), ("a.txt", 4000, range(300)), ("b.txt", 2000, range(10)), ("b.txt", 3000, range(5, 400)), ("c.txt", 7000, [1, 2]), ("c.txt", 7000, [1, 2]))
+    assert kept_ids(rows) == sorted([*range(1000, 1150), *range(4150, 4300), *range(2000, 2010), *range(3005, 3395), 7000, 7001])
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_packets_join_only_a_short_list(spark, name):
     """Also where no table is small enough for Spark to send it to all tasks by itself."""
