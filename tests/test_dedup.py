@@ -56,7 +56,7 @@ def test_files_loaded_again_are_told_by_id(spark):
     assert kept_ids(rows) == [*range(1000, 1500)]
 
 
-@pytest.mark.parametrize("name", ["flow_summary", "tcp_handshakes", "tcp_retransmissions"])
+@pytest.mark.parametrize("name", ["flow_summary", "tcp_handshakes", "tcp_retransmissions", "flow_anomaly_score"])
 def test_whole_loads_are_dropped_where_they_are(spark, name):
     """The result is that of a single load, and the step that gathers packets by their key has nothing to do."""
     once, again = made_up_loads(spark, ("a.txt", 1000, range(300))), made_up_loads(spark, *[("a.txt", first, range(300)) for first in (1000, 1300, 5000)])
