@@ -13,6 +13,7 @@ from tapwire.operators import parsing as PA
 from tapwire.operators import topology as TP
 from tapwire.operators.quality import dedup_packets
 from tapwire.schemas import PACKET_COLUMNS
+from tapwire.session import file_batches
 from tapwire.sources import store as ST
 from tapwire.sources.captures import pending_captures
 
@@ -120,7 +121,8 @@ def load_captures(spark: SparkSession, blobs: DataFrame, lines: DataFrame, docs:
         loaded = files.filter(F.col("status") == "ok").select("source_file").join(rejected, "source_file", "left_anti")
         if not loaded.isEmpty():
             rows = _capture_rows(CA.capture_ingest(pending, converted, docs), ST.max_id(spark, table) + 1)
-            ST.write_packets(spark, rows, table, files=loaded)
+            with file_batches(spark):
+                ST.write_packets(spark, rows, table, files=loaded)
         rejected.unpersist()
     files.unpersist()
 
@@ -137,8 +139,9 @@ def convert_and_load(spark: SparkSession, blobs: DataFrame, lines: DataFrame, do
     dumps = os.path.join(out, "dumps")
     converted, names = ST.read_versions(spark, dumps), lines.select("source_file")
     new = CA.capture_convert(blobs, names if converted is None else names.union(converted.select("source_file")))
-    if converted is None or not new.isEmpty():
-        ST.write_version(spark, new, dumps, slot=uuid.uuid4().hex)
+    with file_batches(spark):
+        if converted is None or not new.isEmpty():
+            ST.write_version(spark, new, dumps, slot=uuid.uuid4().hex)
     load_dumps(spark, ST.read_versions(spark, dumps), docs, out)
     unreadable = CA.capture_rejects(blobs, names, docs).filter("reason = 'bad_magic'").select(
         "source_file", F.lit(None).cast("bigint").alias("line_no"), "reason", F.lit(None).cast("string").alias("value"))

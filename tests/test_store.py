@@ -1,9 +1,11 @@
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from helpers import LAB_TOPOLOGY, docs_frame
 from tapwire.plans import loads as LO
+from tapwire.session import FILE_BATCHES, file_batches
 from tapwire.sources import store as ST
 from test_parsing import lines_frame
 from tapwire.operators import parsing as PA
@@ -36,6 +38,29 @@ def test_topology_load_is_repeatable(spark, tmp_path):
     assert a == b == {"switches": 4, "ports": 10, "links": 6, "hosts": 2}
 
 
+def test_workers_get_few_files_at_once(spark):
+    """Made-up rows of 100 kB each: a batch ends at 64 of them, or earlier at a few MB, and the session's settings come back."""
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_pydict({"files": [b.num_rows], "bytes": [b.nbytes]}) for b in batches)
+
+    files = spark.range(0, 200, 1, 1).selectExpr("repeat('x', 100000) content").mapInArrow(sizes, "files long, bytes long")
+    before = {key: spark.conf.get(key) for key in FILE_BATCHES}
+    with file_batches(spark):
+        found = files.collect()
+    assert sum(b.files for b in found) == 200 and max(b.files for b in found) <= 64 and max(b.bytes for b in found) < 8 << 20
+    assert before == {key: spark.conf.get(key) for key in FILE_BATCHES}
+
+
+def test_captures_are_loaded_in_small_batches(spark, tmp_path, sf001, monkeypatch):
+    from tapwire.sources.tables import read_table
+
+    docs, lines, blobs = (read_table(spark, sf001, t) for t in ("topology_docs", "summary_lines", "capture_blobs"))
+    seen = []
+    monkeypatch.setattr(ST, "write_packets", lambda spark, *_, **__: seen.append({key: spark.conf.get(key) for key in FILE_BATCHES}))
+    LO.load_captures(spark, blobs, lines, docs, str(tmp_path))
+    assert seen == [FILE_BATCHES]
+
+
 def test_full_load_twice_changes_nothing(spark, tmp_path, sf001):
     from tapwire.sources.tables import read_table
     docs = read_table(spark, sf001, "topology_docs")
