@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapwire.llm.storage import release_memory, write_and_read
 from tapwire.llm.words import TextSlice, mix, text_slices
 from tapwire.sources.tables import read_table
 
@@ -61,6 +62,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
             names = langs.dictionary.take(pa.array((keys >> np.uint64(32)).astype(np.int64)))
             yield pa.RecordBatch.from_arrays([names, pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(counts)], names=["lang", "gram", "n"])
+    release_memory()
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,6 @@ def learn_languages(training: DataFrame) -> LanguageFilter:
     """
     counts = (training.where("lang is not null and text is not null").select("lang", "text")
               .mapInArrow(_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    from tapwire.llm.storage import write_and_read
-
     counts = write_and_read(counts, "language-grams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     common = counts.join(totals, "lang").where(F.col("n") * GRAMS >= F.col("total")).select("lang", "gram").toArrow()
@@ -137,7 +137,9 @@ def predicted_language(text: Column, languages: LanguageFilter) -> Column:
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        return languages.predict(texts)
+        found = languages.predict(texts)
+        release_memory()
+        return found
 
     return predict(text)
 
@@ -169,7 +171,8 @@ def least_known_score(texts: DataFrame) -> float:
     held_out = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
     known = texts.where("lang is not null and text is not null").select("text", "lang")
     scores = known.where(held_out).select(predicted_language(F.col("text"), learn_languages(known.where(~held_out)))["score"].alias("score"))
-    least = scores.where("score > 0").agg(F.percentile_approx("score", 0.001, 10_000)).first()[0]
+    # Not a filter: Spark would score every text once for it and once more for the result.
+    least = scores.agg(F.percentile_approx(F.when(F.col("score") > 0, F.col("score")), 0.001, 10_000)).first()[0]
     return MARGIN * (least or 0.0)
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapwire.llm.storage import release_memory, write_and_read
 from tapwire.llm.words import mix, runs, text_slices
 from tapwire.sources.tables import read_table
 
@@ -98,7 +99,9 @@ def measures(text: Column) -> Column:
 
     @F.arrow_udf(MEASURES)
     def measured(texts: pa.Array) -> pa.Array:
-        return measure_texts(texts)
+        found = measure_texts(texts)
+        release_memory()
+        return found
 
     return measured(text)
 
@@ -186,8 +189,6 @@ def quality_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Only doc_id and text of ``documents`` are used; further columns, whatever
     their names, are left out. A null text has no words and fails.
     """
-    from tapwire.llm.storage import write_and_read
-
     measured = write_and_read(documents.select("doc_id", measures(F.col("text")).alias("measures")), "quality-measures")
     m = F.col("measures")
     return measured.select("doc_id", *[m[c].alias(c) for c in (*COUNTS, *RATES)], base_failed(m).alias("base_failed"),
@@ -204,7 +205,5 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each row is judged by its own text. Null and empty texts fail.
     """
-    from tapwire.llm.storage import write_and_read
-
     measured = write_and_read(documents.select("doc_id", measures(F.col("text")).alias("measures")), "quality-measures")
     return documents.where(kept(measures(F.col("text")), fit_cutoffs(measured, labels)))

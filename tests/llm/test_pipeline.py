@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from tapwire.llm.jaccard_join import drop_near_duplicates
-from tapwire.llm.language_id import keep_known_languages
+from tapwire.llm.language_id import keep_known_languages, least_known_score
 from tapwire.llm.quality_rules import Cutoff, fit_cutoffs, keep_good_documents, measures
 from tapwire.llm.source_mix import mixed_documents
 
@@ -51,6 +52,15 @@ def test_languages_that_are_not_learned_go(spark, pick):
     assert keep_known_languages(frame(spark, [(1, "no language is known", None, "x")])).count() == 0
 
 
+def test_texts_are_scored_once_for_the_least_score(spark, pick, monkeypatch):
+    """A filter on the score would have each text scored by two Python workers."""
+    plans, first = [], DataFrame.first
+    monkeypatch.setattr(DataFrame, "first", lambda df: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), first(df))[1])
+    rows = [(i, prose(pick, ["the", "house", "with", "water"]), "en", "x") for i in range(60)]
+    assert 0 < least_known_score(frame(spark, rows)) <= 0.8
+    assert [p.count("ArrowEvalPython") for p in plans] == [1]
+
+
 def test_cutoffs_are_certified_and_spare_good_documents(spark, pick):
     names = [f"word{i}" for i in range(500)]
     rows = [(i, prose(pick, names) + (" #" * 9 if i % 4 == 0 else ""), "en", "x") for i in range(6000)]
