@@ -10,19 +10,19 @@ parallel rounds: each goes to the class that suits its neighbours' classes
 best, until a round no longer raises the likelihood.
 
 Words, their counts and their classes grow with the corpus and are never
-gathered. Documents are dealt into blocks of a few megabytes, and each block
-receives the classes and counts of just its own words.
+gathered. Documents are dealt into blocks of a few megabytes and cut into words
+once. From then on a block holds the numbers of its words, and receives the
+classes and counts of just these.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapwire.llm.language_id import is_held_out
@@ -43,6 +43,8 @@ SLICE_ROWS = 1 << 14
 #: Counts below this share their gains.
 USUAL_COUNTS = 64
 BLOCK_BYTES = 16 << 20
+#: Tokens that are scored at once; a text is never cut.
+SLICE_TOKENS = 1 << 18
 #: Pairs of class counts that stand for the overall class frequencies in sparse transitions.
 TRANSITION_PRIOR = 50.0
 #: The name of the token that ends each text; words have hashes instead.
@@ -57,24 +59,6 @@ def tokens(text: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(hashes, bounds[1:], END), np.insert(endings, bounds[1:], 0), bounds + np.arange(text.n_rows + 1)
 
 
-def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Add up parts of (keys, counts, notes) by key; equal keys have equal notes."""
-    keys, first, at = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64), np.concatenate([p[2] for p in parts])[first]
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = []
-        for _, text in text_slices(batch["text"]):
-            names, endings, _ = tokens(text)
-            keys, first, counts = np.unique(names, return_index=True, return_counts=True)
-            parts.append((keys, counts, endings[first]))
-        if parts:
-            keys, counts, endings = _merged(parts)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(endings), pa.array(counts)], names=["word", "ending", "n"])
-
-
 @dataclass(frozen=True)
 class Units:
     """The frequent words in order of their names; all others go by their ending."""
@@ -91,19 +75,14 @@ class Units:
 
 
 def _count_pairs(units: Units):
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for _, text in text_slices(batch["text"]):
-                names, endings, _ = tokens(text)
-                after = units.of(names, endings)
-                # A text begins after the end of another, whichever that is.
-                before = np.concatenate((after[-1:], after[:-1]))
-                keys, counts = np.unique(before * len(units) + after, return_counts=True)
-                parts.append((keys, counts, keys))
-            if parts:
-                keys, counts, _ = _merged(parts)
-                yield pa.RecordBatch.from_arrays([pa.array(keys // len(units)), pa.array(keys % len(units)), pa.array(counts)], names=["before", "after", "n"])
+    """Count which unit follows which in a block's training texts."""
+
+    def pairs(block: pa.Table) -> pa.Table:
+        (words,), (endings,), (places,) = _unpacked(block["words"], np.uint64), _unpacked(block["endings"], np.uint8), _unpacked(block["places"], np.int32)
+        after = units.of(words, endings.astype(np.int64))[places[: block["trained"][0].as_py()]]
+        # A text begins after the end of another, whichever that is.
+        keys, counts = np.unique(np.roll(after, 1) * len(units) + after, return_counts=True)
+        return pa.table({"before": keys // len(units), "after": keys % len(units), "n": counts})
 
     return pairs
 
@@ -153,29 +132,34 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = RO
     return class_of
 
 
-def _dealt(documents: DataFrame) -> DataFrame:
-    """The documents (doc_id, text) with the block of each."""
+def _indexed(texts: pa.Table) -> pa.Table:
+    """The distinct words of a block in order, and the block's tokens as places among them; training texts stand first."""
+    training = np.asarray(texts["training"])
+    texts = texts.take(pa.array(np.argsort(~training, kind="stable")))
+    parts = []
+    for chunk in texts["text"].chunks:
+        for _, text in text_slices(chunk):
+            names, endings, bounds = tokens(text)
+            own, at = np.unique(names, return_inverse=True)
+            parts.append((own, at.astype(np.int32), endings.astype(np.uint8), np.diff(bounds)))
+    words = np.unique(np.concatenate([p[0] for p in parts]))
+    places = np.concatenate([np.searchsorted(words, own).astype(np.int32)[at] for own, at, _, _ in parts])
+    # Equal words have equal endings.
+    endings = np.empty(len(words), np.uint8)
+    endings[places] = np.concatenate([p[2] for p in parts])
+    lengths = np.concatenate([p[3] for p in parts])
+    ids = texts["doc_id"].combine_chunks()
+    return pa.table({"block": texts["block"][:1], "held": [len(words)], "trained": [int(lengths[: training.sum()].sum())], "ids": pa.array([ids.to_pylist()], pa.list_(ids.type))}
+                    | {name: pa.array([_packed(values)]) for name, values in (("lengths", lengths), ("words", words), ("endings", endings), ("places", places))})
+
+
+def index_texts(documents: DataFrame, training: Column) -> DataFrame:
+    """Cut all texts of ``documents`` (doc_id, text) into tokens, once for all later steps: a row for each block of documents."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
-    return documents.select("doc_id", "text", block).repartition("block")
-
-
-def _indexed(units: Units, class_of: np.ndarray):
-    """The distinct words of a block in order, the class of each one's unit, and the block's tokens as places among the words."""
-
-    def indexed(texts: pa.Table) -> pa.Table:
-        parts = []
-        for chunk in texts["text"].chunks:
-            for _, text in text_slices(chunk):
-                names, endings, _ = tokens(text)
-                own, first, at = np.unique(names, return_index=True, return_inverse=True)
-                parts.append((own, class_of[units.of(own, endings[first])].astype(np.uint8), at.astype(np.int32)))
-        words, first = np.unique(np.concatenate([p[0] for p in parts]), return_index=True)
-        classes = np.concatenate([p[1] for p in parts])[first]
-        places = np.concatenate([np.searchsorted(words, own).astype(np.int32)[at] for own, _, at in parts])
-        return pa.table({"block": texts["block"][:1], "held": [len(words)]} | {name: pa.array([_packed(values)]) for name, values in (("words", words), ("classes", classes), ("places", places))})
-
-    return indexed
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return write_and_read(documents.select("doc_id", "text", training.alias("training"), block).groupBy("block").applyInArrow(
+        _indexed, f"block long, held long, trained long, ids array<{kind}>, lengths binary, words binary, endings binary, places binary"), "indexed-texts")
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -189,6 +173,43 @@ def _unpacked(column: pa.ChunkedArray | pa.Array, kind: type) -> list[np.ndarray
     return [np.frombuffer(zstandard.decompress(x.as_buffer()), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column]
 
 
+def _edges(words: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each range of words begins among the sorted words of a block, and where the last one ends."""
+    return np.concatenate(([0], np.searchsorted(words, np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1)), [len(words)]))
+
+
+def _send_counts(ranges: int):
+    """How often each word of a block stands in its training texts, a row for every range of words."""
+
+    def sent(block: pa.Table) -> pa.Table:
+        (words,), (endings,), (places,) = _unpacked(block["words"], np.uint64), _unpacked(block["endings"], np.uint8), _unpacked(block["places"], np.int32)
+        n, edges = np.bincount(places[: block["trained"][0].as_py()], minlength=len(words)), _edges(words, ranges)
+        packed = {name: pa.array([_packed(values[start:end]) for start, end in zip(edges, edges[1:])], pa.binary()) for name, values in (("words", words), ("endings", endings), ("n", n))}
+        return pa.table({"block": np.full(ranges, block["block"][0].as_py()), "range": np.arange(ranges)} | packed)
+
+    return sent
+
+
+def _add_up(least: float):
+    """Counts over all blocks for the words of one range, a row for each block; ``leads`` marks each known word in one block only.
+
+    The first row also has how many known words there are, and those that occur at least so often.
+    """
+
+    def added(found: pa.Table) -> pa.Table:
+        names = _unpacked(found["words"], np.uint64)
+        words, first, own = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+        totals = np.bincount(own, np.concatenate(_unpacked(found["n"], np.int64)), len(words)).astype(np.int64)
+        leads = np.zeros(len(own), np.uint8)
+        leads[first] = totals > 0
+        cuts, others = np.cumsum([len(n) for n in names])[:-1], len(names) - 1
+        packed = {name: pa.array([_packed(part) for part in np.split(values, cuts)], pa.binary()) for name, values in (("totals", totals[own]), ("leads", leads))}
+        return pa.table({name: found[name] for name in ("block", "range", "words", "endings")} | packed | {
+            "distinct": [int(leads.sum())] + [0] * others, "frequent": pa.array([words[(totals > 0) & (totals >= least)].view(np.int64)] + [[]] * others, pa.list_(pa.int64()))})
+
+    return added
+
+
 #: Neighbour counts of a block's words in one range of words: for each word how many entries it has, and for each entry its key and how often.
 COUNTED = "range long, block long, words binary, classes binary, entries binary, key binary, n binary, table array<long>"
 
@@ -202,15 +223,16 @@ def _count_neighbours(ranges: int):
     def counted(block: pa.Table, known: pa.Table) -> pa.Table:
         classes = np.concatenate(_unpacked(known.sort_by("range")["classes"], np.uint8))
         (words,), (places,) = _unpacked(block["words"], np.uint64), _unpacked(block["places"], np.int32)
+        places = places[: block["trained"][0].as_py()]
         own = classes[places]
         table = np.bincount(own * np.int64(CLASSES) + np.roll(own, -1), minlength=CLASSES * CLASSES)
         cells = places.astype(np.uint32 if len(words) * 2 * CLASSES < 1 << 32 else np.uint64) * (2 * CLASSES)
         cells, counts = np.unique(np.concatenate((cells + np.roll(own, -1), cells + CLASSES + np.roll(own, 1))), return_counts=True)
         at, key = np.divmod(cells, 2 * CLASSES)
-        edges = np.searchsorted(words, np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1))
+        edges = _edges(words, ranges)
         entries = np.bincount(at.astype(np.int64), minlength=len(words)).astype(np.uint8)
         rows = [{"range": -1, "table": table.tolist()}]
-        for k, (start, end) in enumerate(zip([0, *edges], [*edges, len(words)])):
+        for k, (start, end) in enumerate(zip(edges, edges[1:])):
             part = slice(*np.searchsorted(at, [start, end]))
             rows.append({"range": k, "words": _packed(words[start:end]), "classes": _packed(classes[start:end]), "entries": _packed(entries[start:end]),
                          "key": _packed(key[part].astype(np.uint8)), "n": _packed(counts[part].astype(np.int32))})
@@ -254,16 +276,39 @@ def best_classes(table: np.ndarray, word: np.ndarray, key: np.ndarray, n: np.nda
     return best
 
 
+def _alike(key: np.ndarray, n: np.ndarray, old: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """For each word the first one with the same class and neighbours, which moves alike; many words that occur once share theirs."""
+    first = np.cumsum(entries) - entries
+    once = np.flatnonzero((entries == 2) & (np.add.reduceat(n, first) == 2))
+    at = first[once]
+    _, one, of = np.unique((old[once] * 2 * CLASSES + key[at]) * 2 * CLASSES + key[at + 1], return_index=True, return_inverse=True)
+    alike = np.arange(len(old))
+    alike[once] = once[one][of]
+    return alike
+
+
 def _move_words(table: np.ndarray):
     """Classes for the words of one range, a row for each block, from the counts of all blocks."""
 
     def moved(found: pa.Table) -> pa.Table:
         names = _unpacked(found["words"], np.uint64)
         join = lambda name, kind: np.concatenate(_unpacked(found[name], kind))
-        words, first, own = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+        words, own = np.unique(np.concatenate(names), return_inverse=True)
         pairs, to = np.unique(np.repeat(own, join("entries", np.uint8)) * (2 * CLASSES) + join("key", np.uint8), return_inverse=True)
         counts = np.bincount(to, join("n", np.int32), len(pairs)).astype(np.int64)
-        new = best_classes(table, pairs // (2 * CLASSES), pairs % (2 * CLASSES), counts, join("classes", np.uint8)[first].astype(np.int64)).astype(np.uint8)[own]
+        new = np.empty(len(words), np.uint8)
+        new[own] = join("classes", np.uint8)
+        # Words of held-out texts only have no neighbours to go by.
+        known, word, entries = np.unique(pairs // (2 * CLASSES), return_inverse=True, return_counts=True)
+        if len(known):
+            key, old = pairs % (2 * CLASSES), new[known].astype(np.int64)
+            alike = _alike(key, counts, old, entries)
+            first, of = np.unique(alike, return_inverse=True)
+            chosen = np.zeros(len(known), bool)
+            chosen[first] = True
+            rows = chosen[word]
+            new[known] = best_classes(table, np.repeat(np.arange(len(first)), entries[first]), key[rows], counts[rows], old[first])[of]
+        new = new[own]
         classes = [_packed(part) for part in np.split(new, np.cumsum([len(n) for n in names])[:-1])]
         return pa.table({"block": found["block"], "range": found["range"], "classes": pa.array(classes, pa.binary())})
 
@@ -276,24 +321,26 @@ def log_likelihood(table: np.ndarray) -> float:
     return each(table) - each(table.sum(axis=0)) - each(table.sum(axis=1))
 
 
-def _classed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [np.concatenate([np.empty(0, kind), *_unpacked(batch[c], kind)]) for c, kind in (("words", np.int64), ("classes", np.uint8))]
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1].astype(np.int32))], names=["word", "class"])
+def _first_classes(units: Units, class_of: np.ndarray):
+    """The class of each word's unit, for the words of a block."""
+
+    def classed(block: pa.Table) -> pa.Table:
+        (words,), (endings,) = _unpacked(block["words"], np.uint64), _unpacked(block["endings"], np.uint8)
+        return pa.table({"block": block["block"], "range": [0], "classes": pa.array([_packed(class_of[units.of(words, endings.astype(np.int64))].astype(np.uint8))])})
+
+    return classed
 
 
-def cluster_words(training: DataFrame, units: Units, class_of: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Move every word from the class of its unit to better ones: a table of word and class, and how often class j follows class i.
+def cluster_words(blocks: DataFrame, ranges: int, units: Units, class_of: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Move every word from the class of its unit to better ones: classes by block and range, and how often class j follows class i.
 
     Blocks send the neighbour counts of their words to the task of each range of
     words, and get the new classes back, both as packed arrays.
     """
-    blocks = write_and_read(_dealt(training).groupBy("block").applyInArrow(_indexed(units, class_of), "block long, held long, words binary, classes binary, places binary"), "indexed-texts")
-    held = blocks.agg(F.sum("held")).first()[0] or 0
-    ranges = 1 << (held // RANGE_WORDS).bit_length()
-    classes, best = blocks.select("block", F.lit(0).cast("long").alias("range"), "classes"), None
+    classes = blocks.select("block", "words", "endings").groupBy("block").applyInArrow(_first_classes(units, class_of), "block long, range long, classes binary")
+    best = None
     while True:
-        found = write_and_read(blocks.select("block", "words", "places").groupBy("block").cogroup(classes.groupBy("block")).applyInArrow(_count_neighbours(ranges), COUNTED), "neighbour-classes")
+        found = write_and_read(blocks.select("block", "trained", "words", "places").groupBy("block").cogroup(classes.groupBy("block")).applyInArrow(_count_neighbours(ranges), COUNTED), "neighbour-classes")
         table = np.zeros(CLASSES * CLASSES)
         for at, n in found.where("table is not null").select(F.posexplode("table").alias("at", "n")).groupBy("at").agg(F.sum("n")).collect():
             table[at] = n
@@ -304,10 +351,8 @@ def cluster_words(training: DataFrame, units: Units, class_of: np.ndarray) -> tu
             if best:
                 discard(best[1])
             best = likelihood, found, table
-        if rise <= LEAST_RISE * table.sum() or not held:
-            discard(blocks)
-            words = best[1].where("table is null").select("words", "classes").mapInArrow(_classed_words, "word long, class int").distinct()
-            return words, best[2]
+        if rise <= LEAST_RISE * table.sum() or not table.any():
+            return best[1].where("table is null").select("block", "range", "classes"), best[2]
         classes = found.where("table is null").drop("table").groupBy("range").applyInArrow(_move_words(table), "block long, range long, classes binary")
 
 
@@ -323,80 +368,118 @@ class ClassModel:
     end_class: int
     unknown: np.ndarray
 
-    def score(self, text: TextSlice, words: np.ndarray, counts: np.ndarray, class_of: np.ndarray) -> list[np.ndarray]:
-        """Per text: tokens, known tokens, unigram score and model score, given counts and classes of its words in order of their names."""
-        names, endings, bounds = tokens(text)
-        count, classes = np.zeros(len(names)), self.unknown[endings]
-        if len(words):
-            at = np.minimum(np.searchsorted(words, names), len(words) - 1)
-            count, classes = np.where(words[at] == names, counts[at], 0), np.where(words[at] == names, class_of[at], classes)
-        before = np.concatenate(([0], classes[:-1]))
-        before[bounds[:-1]] = self.end_class
-        base = np.log10((count + 1) / (self.tokens + self.words + 1))
-        within = np.log10((count + 1) / (self.class_tokens + self.class_words + 1)[classes])
-        each = lambda values: np.add.reduceat(values, bounds[:-1])
-        return [np.diff(bounds), each((count > 0).astype(np.int64)), each(base), each(self.transitions[before, classes] + within)]
-
-
-def train(training: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Fit the model on all texts of ``training`` (doc_id, text); also return the table of words (word, ending, n, class)."""
-    texts = training.select("text")
-    counts = write_and_read(texts.mapInArrow(_count_words, "word long, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = np.asarray(counts.where(F.col("n") * FREQUENT_PARTS >= total).select("word").toArrow()["word"], np.int64)
+    def score(self, lengths: np.ndarray, places: np.ndarray, endings: np.ndarray, totals: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
+        """Per text: tokens, known tokens, unigram score and model score, given its tokens' places among words with their endings, counts and classes."""
+        classes = np.where(totals > 0, classes, self.unknown[endings])
+        base = np.log10((totals + 1) / (self.tokens + self.words + 1))
+        within = np.log10((totals + 1) / (self.class_tokens + self.class_words + 1)[classes])
+        bounds, parts = np.concatenate(([0], np.cumsum(lengths))), []
+        start = 0
+        while start < len(lengths):
+            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_TOKENS, "right")) - 1)
+            at, first = places[bounds[start] : bounds[stop]], bounds[start:stop] - bounds[start]
+            own = classes[at]
+            before = np.concatenate(([0], own[:-1]))
+            before[first] = self.end_class
+            parts.append([np.add.reduceat(values, first) for values in ((totals > 0).astype(np.int64)[at], base[at], self.transitions[before, own] + within[at])])
+            start = stop
+        return [lengths, *map(np.concatenate, zip(*parts))]
+
+
+def _known_words(known: pa.Table) -> pa.Table:
+    """The words that a block leads, one row each."""
+    words, endings, totals, leads, classes = (np.concatenate(_unpacked(known[c], kind)) for c, kind in KNOWN.items())
+    own = leads > 0
+    return pa.table({"word": words[own].view(np.int64), "ending": endings[own].astype(np.int64), "n": totals[own], "class": classes[own].astype(np.int32)})
+
+
+#: What is known of a block's words in one range, as packed numbers.
+KNOWN = {"words": np.uint64, "endings": np.uint8, "totals": np.int64, "leads": np.uint8, "classes": np.uint8}
+
+
+def fit(blocks: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Fit the model on the training texts of ``index_texts``; also return what is known of each block's words."""
+    held, total = blocks.agg(F.coalesce(F.sum("held"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
+    ranges = 1 << (held // RANGE_WORDS).bit_length()
+    sent = blocks.select("block", "trained", "words", "endings", "places").groupBy("block").applyInArrow(_send_counts(ranges), "block long, range long, words binary, endings binary, n binary")
+    counts = write_and_read(sent.groupBy("range").applyInArrow(
+        _add_up(total / FREQUENT_PARTS), "block long, range long, words binary, endings binary, totals binary, leads binary, distinct long, frequent array<long>"), "word-counts")
+    distinct = counts.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    frequent = np.asarray(counts.select(F.explode("frequent").alias("word")).toArrow()["word"], np.int64)
     units = Units(np.sort(frequent.view(np.uint64)))
-    found = texts.mapInArrow(_count_pairs(units), "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")).toArrow()
+    found = blocks.select("block", "trained", "words", "endings", "places").groupBy("block").applyInArrow(_count_pairs(units), "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros((len(units), len(units)))
     pairs[np.asarray(found["before"]), np.asarray(found["after"])] = np.asarray(found["n"])
-    classes, table = cluster_words(training, units, exchange_classes(pairs))
-    words = write_and_read(counts.join(classes, "word").select("word", "ending", "n", "class"), "classed-words")
-    class_tokens, of_ending = np.zeros(CLASSES), np.zeros((ENDINGS, CLASSES))
-    for own, ending, n, several in words.groupBy("class", "ending").agg(F.sum("n"), F.count("*")).collect():
+    classes, table = cluster_words(blocks, ranges, units, exchange_classes(pairs))
+    known = write_and_read(counts.join(classes, ["block", "range"]).select("block", "range", *KNOWN), "known-words")
+    class_tokens, of_ending, end_class = np.zeros(CLASSES), np.zeros((ENDINGS, CLASSES)), 0
+    sums = F.sum("n"), F.count("*"), F.count_if(F.col("word") == int(END))
+    for own, ending, n, several, end in known_words(known).groupBy("class", "ending").agg(*sums).collect():
         class_tokens[own] += n
         of_ending[ending, own] = several
+        end_class = own if end else end_class
     class_words = of_ending.sum(axis=0)
     # An unknown word takes the class of most words with its ending.
     unknown = np.where(of_ending.any(axis=1), of_ending.argmax(axis=1), class_words.argmax())
-    end = words.where(F.col("word") == int(END)).select("class").first()
     likely = (class_tokens + 1) / (class_tokens + 1).sum()
     transitions = (table + TRANSITION_PRIOR * likely) / (table.sum(axis=1, keepdims=True) + TRANSITION_PRIOR)
-    return ClassModel(np.log10(transitions), class_tokens, class_words, total, distinct, end[0] if end else 0, unknown), words
+    return ClassModel(np.log10(transitions), class_tokens, class_words, total, distinct, end_class, unknown), known
+
+
+def known_words(known: DataFrame) -> DataFrame:
+    """The table of all training words: word, ending, n, class."""
+    return known.groupBy("block").applyInArrow(_known_words, "word long, ending long, n long, class int")
 
 
-def _wanted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        blocks = np.asarray(batch["block"])
-        order = np.argsort(blocks, kind="stable")
-        texts, edges = batch["text"].take(pa.array(order)), np.flatnonzero(np.diff(blocks[order])) + 1
-        for start, end in zip([0, *edges], [*edges, len(order)]):
-            names = [np.unique(text.word_hashes()) for _, text in text_slices(texts.slice(start, end - start))]
-            names = np.unique(np.concatenate([*names, [END]]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), blocks[order[start]])), pa.array(names.view(np.int64))], names=["block", "word"])
+def train(training: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Fit the model on all texts of ``training`` (doc_id, text); also return the table of words (word, ending, n, class)."""
+    model, known = fit(index_texts(training, F.lit(True)))
+    return model, known_words(known)
+
+
+def _look_up(block: pa.Table, found: pa.Table) -> pa.Table:
+    """Counts and classes for the words of a block, given those that the model knows."""
+    (words,) = _unpacked(block["words"], np.uint64)
+    totals, classes = np.zeros(len(words), np.int64), np.zeros(len(words), np.uint8)
+    at = np.searchsorted(words, np.asarray(found["word"], np.int64).view(np.uint64))
+    totals[at], classes[at] = np.asarray(found["n"]), np.asarray(found["class"])
+    return pa.table({"block": block["block"], "range": [0], "totals": pa.array([_packed(totals)]), "classes": pa.array([_packed(classes)])})
+
+
+def _block_words(block: pa.Table) -> pa.Table:
+    (words,) = _unpacked(block["words"], np.int64)
+    return pa.table({"block": np.full(len(words), block["block"][0].as_py()), "word": words})
 
 
 def score_texts(documents: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
-    """Score every text: doc_id, n_tokens, n_known, base_score, score; a null text has only its end."""
-    dealt = _dealt(documents)
-    answers = write_and_read(dealt.mapInArrow(_wanted_words, "block long, word long").join(words.select("word", "n", "class"), "word").select("block", "word", "n", "class"), "words-of-blocks")
+    """Score every text with a model of other texts: doc_id, n_tokens, n_known, base_score, score; a null text has only its end."""
+    blocks = index_texts(documents, F.lit(False))
+    own = blocks.select("block", "words")
+    found = own.groupBy("block").applyInArrow(_block_words, "block long, word long").join(words, "word").select("block", "word", "n", "class")
+    return score_blocks(blocks, model, own.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_look_up, "block long, range long, totals binary, classes binary"))
+
+
+def score_blocks(blocks: DataFrame, model: ClassModel, known: DataFrame) -> DataFrame:
+    """Score every text of ``index_texts``, given counts and classes of each block's words."""
+    kind = blocks.schema["ids"].dataType.elementType.simpleString()
 
-    def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
-        words = np.asarray(known["word"], np.int64).view(np.uint64)
-        order = np.argsort(words)
-        words, numbers, classes = words[order], np.asarray(known["n"])[order], np.asarray(known["class"])[order]
-        parts = [model.score(text, words, numbers, classes) for chunk in texts["text"].chunks for _, text in text_slices(chunk)]
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0)] * 4
-        return pa.table([texts["doc_id"], *map(pa.array, columns)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"]).cast(
-            pa.schema([("doc_id", texts["doc_id"].type), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]))
+    def scored(block: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("range")
+        totals, classes = (np.concatenate(_unpacked(known[c], KNOWN[c])) for c in ("totals", "classes"))
+        (lengths,), (places,), (endings,) = _unpacked(block["lengths"], np.int64), _unpacked(block["places"], np.int32), _unpacked(block["endings"], np.uint8)
+        columns = model.score(lengths, places, endings, totals, classes)
+        return pa.table([block["ids"].combine_chunks().flatten(), *map(pa.array, columns)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        scored, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double")
+    return blocks.select("block", "ids", "lengths", "endings", "places").groupBy("block").cogroup(known.select("block", "range", "totals", "classes").groupBy("block")).applyInArrow(
+        scored, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
 
 
 def score_report(documents: DataFrame) -> DataFrame:
     """Train on six sevenths of the documents and score all of them, one row each."""
     held_out = F.coalesce(is_held_out(7, 2), F.lit(False))
-    model, words = train(documents.where(~held_out))
-    return score_texts(documents, model, words).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    blocks = index_texts(documents, ~held_out)
+    model, known = fit(blocks)
+    return score_blocks(blocks, model, known).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,17 @@ def test_class_model_counts_and_unigram_scores(documents):
         assert r.score < 0
 
 
+def test_class_model_cuts_texts_once_and_scores_others_alike(documents, monkeypatch):
+    indexed, index = [], class_model.index_texts
+    monkeypatch.setattr(class_model, "index_texts", lambda *args: indexed.append(index(*args)) or indexed[-1])
+    training = documents.where("pmod(crc32(cast(cast(doc_id as string) as binary)), 7) <> 2")
+    report = {r.doc_id: (r.n_known, r.score) for r in class_model.score_report(documents).collect()}
+    assert len(indexed) == 1
+    apart = {r.doc_id: (r.n_known, r.score) for r in class_model.score_texts(documents, *class_model.train(training)).collect()}
+    assert apart.keys() == report.keys()
+    assert all(apart[i][0] == known and apart[i][1] == pytest.approx(score) for i, (known, score) in report.items())
+
+
 def test_exchange_ends_where_no_single_move_helps():
     pairs, classes = np.random.default_rng(4).integers(0, 20, (9, 9)).astype(float), 3
 
