@@ -18,7 +18,7 @@ saves most comparisons; the others compare whole sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapwire.llm.components import connected_components
-from tapwire.llm.id_filter import name_filter
+from tapwire.llm.id_filter import may_hold, name_filter
 from tapwire.llm.storage import release_memory, with_row_keys, write_and_read
 from tapwire.llm.words import mix, runs, text_slices
 from tapwire.sources.tables import read_table
@@ -144,17 +144,31 @@ def size_boundary(list_length: float) -> int:
     return n
 
 
-def signatures(shingles: np.ndarray, boundary: int, common: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+def level_lookup(common: np.ndarray, levels: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the levels of shingles, 0 for those that aren't common."""
+    # Most shingles are rare. The first bits of their hashes tell that of nearly all, without a search in the long table.
+    some = np.zeros(1 << 25, bool)
+    some[common >> np.uint32(7)] = True
+
+    def level_of(shingles: np.ndarray) -> np.ndarray:
+        level = np.zeros(len(shingles), np.uint8)
+        halves = (shingles >> np.uint64(32)).astype(np.uint32)
+        likely = np.flatnonzero(some[halves >> np.uint32(7)])
+        if len(likely):
+            halves = halves[likely]
+            at = np.minimum(np.searchsorted(common, halves), len(common) - 1)
+            level[likely] = np.where(common[at] == halves, levels[at], 0)
+        return level
+
+    return level_of
+
+
+def signatures(shingles: np.ndarray, boundary: int, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Keys under which a set is listed: subsets if it is small, its rarest shingles if it may meet a large set.
 
     Also the place of each key in the set's order (0 for subsets), and how common the set's shingles are.
     """
     n, parts, places = len(shingles), [], []
-    level = np.zeros(n, np.uint8)
-    if len(common):
-        halves = (shingles >> np.uint64(32)).astype(np.uint32)
-        at = np.minimum(np.searchsorted(common, halves), len(common) - 1)
-        level = np.where(common[at] == halves, levels[at], 0)
     if n <= boundary:
         for c in subset_sizes(n, boundary):
             chosen = np.array(list(combinations(range(n), c)))
@@ -169,12 +183,13 @@ def signatures(shingles: np.ndarray, boundary: int, common: np.ndarray, levels:
 def _listings(boundary: int, common: np.ndarray, levels: np.ndarray):
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        level_of = level_lookup(common, levels)
         for batch in batches:
             keys, places, nodes = [], [], []
             for _, shingles in shingle_sets(batch["text"]):
                 if len(shingles) and (node := node_of(shingles)) not in seen:
                     seen.add(node)
-                    own, at, centre = signatures(shingles, boundary, common, levels)
+                    own, at, centre = signatures(shingles, boundary, level_of(shingles))
                     keys.append(own)
                     places.append(at)
                     nodes.append((node, len(shingles), centre, len(own)))
@@ -194,14 +209,16 @@ MAY_LINK = """4 * least(n, other_n) >= 3 * greatest(n, other_n) and
     at + ceil(3 * (n + other_n) / 7) <= n + 1 and other_at + ceil(3 * (n + other_n) / 7) <= other_n + 1"""
 
 
-def _sets_of(documents: DataFrame, names: DataFrame) -> DataFrame:
-    """Whole shingle sets (node, shingles), each from the one document that stands for its copies; names: node ^ doc_id of these."""
-    table = name_filter(names)
+def _chosen_sets(table: np.ndarray, wanted: np.ndarray):
+    """Shingle sets of the documents whose id passes the filter ``wanted``, and node ^ doc_id the filter ``table``."""
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, nodes, sets = batch["doc_id"].fill_null(0).to_pylist(), [], []
-            for row, shingles in shingle_sets(batch["text"]):
+            ids = np.asarray(batch["doc_id"].fill_null(0))
+            # Few documents stand in a candidate pair: most texts are left out before their shingles are made.
+            held = may_hold(wanted, ids ^ (ids >> 17))
+            ids, nodes, sets = ids[held].tolist(), [], []
+            for row, shingles in shingle_sets(batch["text"].filter(pa.array(held))):
                 node = node_of(shingles)
                 if int(table[(name := node ^ ids[row]) & 1048575]) >> (name >> 20 & 63) & 1:
                     nodes.append(node)
@@ -209,7 +226,14 @@ def _sets_of(documents: DataFrame, names: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
         release_memory()
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(chosen, "node long, shingles array<long>")
+    return chosen
+
+
+def _sets_of(documents: DataFrame, names: DataFrame) -> DataFrame:
+    """Whole shingle sets (node, shingles), each from the one document that stands for its copies; names: node and name (node ^ doc_id) of these."""
+    # Spark numbers rows from a multiple of 2 ** 33 in each partition, so the upper bits of an id have to tell too.
+    wanted = name_filter(names.selectExpr("node ^ name as id").selectExpr("id ^ shiftright(id, 17) as name"))
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_chosen_sets(name_filter(names), wanted), "node long, shingles array<long>")
 
 
 def _folded(sketch: str, other: str) -> str:
@@ -228,7 +252,7 @@ def _linked(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFra
     possible = (pairs.join(sketches.toDF("a", "n_a", "sketch_a", "name_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b", "name_b"), "b")
                 .where(f"7 * {SKETCH_DISTANCE} <= n_a + n_b"))
     possible = write_and_read(possible.select("a", "b", "name_a", "name_b"), "candidate-pairs")
-    sets = _sets_of(documents, possible.select(F.explode(F.array("name_a", "name_b")).alias("name")))
+    sets = _sets_of(documents, possible.selectExpr("inline(array(named_struct('node', a, 'name', name_a), named_struct('node', b, 'name', name_b)))"))
     both = possible.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
     return write_and_read(shared.where("100 * shared >= 75 * (sizes - shared)").select("a", "b"), "links")

@@ -74,6 +74,16 @@ def test_long_near_duplicates_link_whatever_their_sketch_lengths(spark):
     assert got == {3: 3, 7: 3, 9: 3, 12: 12}
 
 
+def test_only_texts_in_candidate_pairs_are_cut_again(monkeypatch):
+    cut, whole = [], jaccard_join.shingle_sets
+    monkeypatch.setattr(jaccard_join, "shingle_sets", lambda texts: cut.extend(texts.to_pylist()) or whole(texts))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [5, None, 1 << 33, 9], "text": ["a b c", "d e f", "g h i", "j k l"]})
+    every, wanted = np.full(1 << 20, np.uint64(2**64 - 1)), np.zeros(1 << 20, np.uint64)
+    wanted[[5, 1 << 16]] = 1
+    (found,) = jaccard_join._chosen_sets(every, wanted)(iter([batch]))
+    assert cut == ["a b c", "g h i"] and found.num_rows == 2
+
+
 def test_class_model_counts_and_unigram_scores(documents):
     tokens = [[*words(t), None] for t in texts()]
     held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(tokens))]
