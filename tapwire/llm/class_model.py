@@ -351,6 +351,8 @@ def cluster_words(blocks: DataFrame, ranges: int, units: Units, class_of: np.nda
             if best:
                 discard(best[1])
             best = likelihood, found, table
+        else:
+            discard(found)
         if rise <= LEAST_RISE * table.sum() or not table.any():
             return best[1].where("table is null").select("block", "range", "classes"), best[2]
         classes = found.where("table is null").drop("table").groupBy("range").applyInArrow(_move_words(table), "block long, range long, classes binary")
@@ -412,6 +414,8 @@ def fit(blocks: DataFrame) -> tuple[ClassModel, DataFrame]:
     pairs[np.asarray(found["before"]), np.asarray(found["after"])] = np.asarray(found["n"])
     classes, table = cluster_words(blocks, ranges, units, exchange_classes(pairs))
     known = write_and_read(counts.join(classes, ["block", "range"]).select("block", "range", *KNOWN), "known-words")
+    discard(counts)
+    discard(classes)
     class_tokens, of_ending, end_class = np.zeros(CLASSES), np.zeros((ENDINGS, CLASSES)), 0
     sums = F.sum("n"), F.count("*"), F.count_if(F.col("word") == int(END))
     for own, ending, n, several, end in known_words(known).groupBy("class", "ending").agg(*sums).collect():
